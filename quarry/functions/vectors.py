@@ -49,3 +49,17 @@ def add(a: Column | str, b: Column | str) -> Column:
 def scale(a: Column | str, k: float | Column) -> Column:
     kk = k if isinstance(k, Column) else F.lit(float(k))
     return F.transform(_col(a), lambda x: x * kk)
+
+
+def quadratic_form_const(a: Column | str, centre: Sequence[float], matrix) -> Column:
+    """``(a - centre) M (a - centre)'`` for a constant vector and matrix, as one flat expression."""
+    c = _col(a)
+    d = len(centre)
+    diff = [c[i] - F.lit(float(centre[i])) for i in range(d)]
+    out = F.lit(0.0)
+    for i in range(d):
+        inner = F.lit(0.0)
+        for j in range(d):
+            inner = inner + F.lit(float(matrix[i][j])) * diff[j]
+        out = out + diff[i] * inner
+    return out
