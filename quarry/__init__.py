@@ -11,3 +11,14 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Ship this package's functions to Python workers by value, so executors run the
+    # Arrow and pandas steps without having the package installed.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
