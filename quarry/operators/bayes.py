@@ -66,14 +66,10 @@ def bernoulli_score(features: str, prior: float | None, thetas: Sequence[float])
 
 def argmax_label(scores: dict, prefer: str = "low") -> Column:
     """Label with the largest score; ties go to the lowest (``prefer='low'``) or highest label."""
-    labels = sorted(scores, reverse=(prefer == "high"))
-    best_label, best = F.lit(labels[0]), scores[labels[0]]
-    for lab in labels[1:]:
-        s = scores[lab]
-        better = s > best
-        best_label = F.when(better, F.lit(lab)).otherwise(best_label)
-        best = F.when(better, s).otherwise(best)
-    return best_label
+    # structs compare field by field: the largest score wins, then the preferred label
+    sign = 1 if prefer == "high" else -1
+    cands = [F.struct(s.alias("s"), F.lit(sign * lab).alias("k"), F.lit(lab).alias("label")) for lab, s in scores.items()]
+    return F.array_max(F.array(*cands))["label"]
 
 
 def gaussian_fit(df: DataFrame, features: str, label: str, d: int, full: bool = True) -> DataFrame:
