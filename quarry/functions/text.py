@@ -6,16 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# White-space characters removed from both ends of a value.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip_text(col: Column | str) -> Column:
     """Remove surrounding white space (tabs and carriage returns included)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def unquote(col: Column | str) -> Column:
     """Remove one pair of enclosing double quotes, if both ends carry one."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r'^"(.*)"$', "$1")
+    quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
+    return F.when(quoted, F.substring(c, 2, F.length(c) - 2)).otherwise(c)
 
 
 def clean_category(col: Column | str) -> Column:

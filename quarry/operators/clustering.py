@@ -59,7 +59,12 @@ def kmeans_lloyd(
     """Lloyd iterations from ``init`` until the summed squared centre move is at most ``tol``
     (or ``max_iter`` iterations).  Returns ``(iteration, centres, counts, move)`` per iteration,
     iteration 0 being the start."""
-    cached = points.select(vector).persist()
+    cached = points.select(vector)
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    if cached.rdd.getNumPartitions() < parallelism:
+        # every iteration scans these rows: spread them over all cores once
+        cached = cached.repartition(parallelism)
+    cached = cached.persist()
     try:
         centres = np.asarray(init, dtype=np.float64)
         history = [(0, centres, None, None)]

@@ -130,7 +130,10 @@ from s
 
 # ----------------------------------------------------------------------------- per job
 
-_CLEAN_SQL = "lower(regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^\"(.*)\"$', '\\1'))"
+_CLEAN_SQL = (
+    "lower(regexp_replace(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), "
+    "'^\"(.*)\"$', '\\1', 's'))"
+)
 
 
 def _clean_sql(c: str) -> str:

@@ -87,7 +87,7 @@ def grade_records_validation(
     return out.select("roll", "year", "campus", "serial", "course", "grade", "in_range")
 
 
-_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_TRIM = "trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 _VALID_SQL = f"""
 t as (select {_TRIM.format(c='roll')} as roll, {_TRIM.format(c='course')} as course,
              upper({_TRIM.format(c='grade')}) as grade from grade_records),

@@ -20,7 +20,7 @@ from quarry.operators.itemsets import (
     son_itemsets,
     to_transactions,
 )
-from quarry.plans.bank import contacts
+from quarry.plans.bank import _clean_sql, contacts
 from quarry.session import job_dir
 from quarry.sources.tables import read_table
 
@@ -113,10 +113,7 @@ def bank_contact_itemsets(spark: SparkSession, tables_dir: str, support: float =
 def _attribute_items_sql() -> str:
     fields = []
     for i, name in enumerate(ATTRIBUTE_NAMES, start=1):
-        v = (
-            f"lower(regexp_replace(regexp_replace(parts[{i}], '^\\s+|\\s+$', '', 'g'), "
-            f"'^\"(.*)\"$', '\\1'))"
-        )
+        v = _clean_sql(f"parts[{i}]")
         fields.append(f"case when length({v}) > 0 then '{name}=' || {v} end")
     return (
         "tx as (select line_id, list_sort(list_distinct(list_filter(["
@@ -156,8 +153,7 @@ from l join c using (chunk) where l.n > 0.3 * c.total group by itemset
 
 
 def _bank_items_sql() -> str:
-    clean = "lower(regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^\"(.*)\"$', '\\1'))"
-    cols = ", ".join(f"{clean.format(c=c)} as {c}" for c in BANK_ITEM_COLUMNS)
+    cols = ", ".join(f"{_clean_sql(c)} as {c}" for c in BANK_ITEM_COLUMNS)
     items = ", ".join(
         f"case when {c} is not null and length({c}) > 0 then '{c}=' || {c} end" for c in BANK_ITEM_COLUMNS
     )

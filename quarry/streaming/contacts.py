@@ -58,15 +58,27 @@ def upsert_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str,
     """
     spark = batch.sparkSession
     cleaned = clean_text_columns(batch.select(*CONTACT_COLUMNS))
-    flagged = cleaned.withColumn("failed_column", first_failure(contact_checks()))
-    flagged.where(F.col("failed_column").isNotNull()).write.mode("overwrite").parquet(
+    flagged = cleaned.withColumns(
+        {
+            "failed_column": first_failure(contact_checks()),
+            "bucket": F.pmod(F.xxhash64("contact_id"), F.lit(buckets)).cast("int"),
+        }
+    ).persist()
+    try:
+        _merge(spark, flagged, batch_id, target, quarantine)
+    finally:
+        flagged.unpersist()
+
+
+def _merge(spark, flagged: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
+    flagged.where(F.col("failed_column").isNotNull()).drop("bucket").write.mode("overwrite").parquet(
         f"{quarantine}/batch={batch_id}"
     )
-    incoming = latest_per_contact(flagged.where(F.col("failed_column").isNull()).drop("failed_column"))
-    incoming = incoming.withColumn("bucket", F.pmod(F.xxhash64("contact_id"), F.lit(buckets)).cast("int"))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    valid = flagged.where(F.col("failed_column").isNull()).drop("failed_column")
+    touched = [r["bucket"] for r in valid.select("bucket").distinct().collect()]
     if not touched:
         return
+    incoming = latest_per_contact(valid)
     try:
         existing = spark.read.parquet(target).where(F.col("bucket").isin(touched))
         merged = latest_per_contact(existing.unionByName(incoming))
