@@ -19,8 +19,8 @@ def strip_text(col: Column | str) -> Column:
 def unquote(col: Column | str) -> Column:
     """Remove one pair of enclosing double quotes, if both ends carry one."""
     c = F.col(col) if isinstance(col, str) else col
-    quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
-    return F.when(quoted, F.substring(c, 2, F.length(c) - 2)).otherwise(c)
+    # one reference to the value keeps the expression small when it is nested
+    return F.regexp_replace(c, r'(?s)^"(.*)"$', "$1")
 
 
 def clean_category(col: Column | str) -> Column:

@@ -33,7 +33,7 @@ _SEP = "\u0001"
 
 def item(name: str, value: Column) -> Column:
     """The item ``name=value``; NULL when the value is NULL or empty."""
-    return F.when(value.isNotNull() & (value != ""), F.concat(F.lit(f"{name}="), value))
+    return F.concat(F.lit(f"{name}="), F.nullif(value, F.lit("")))
 
 
 def to_transactions(items: Sequence[Column]) -> Column:
@@ -41,15 +41,20 @@ def to_transactions(items: Sequence[Column]) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*items))))
 
 
-def parse_attribute_line(line: Column, names: Sequence[str]) -> Column:
-    """Split a comma-separated line into ``name=value`` items by position.
+def parse_attribute_lines(df: DataFrame, line: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Split comma-separated lines into ``items`` of ``name=value`` by position.
 
     Each field is trimmed, one pair of enclosing quotes is removed and it is
-    lower-cased; empty and missing fields give no item; fields past ``names`` are ignored.
+    lower-cased; empty and missing fields give no item; fields past ``names`` are
+    ignored.  The work is staged in separate projections so that each line is
+    split once and each field cleaned once.
     """
-    fields = F.split(line, ",")
-    return to_transactions(
-        [item(n, clean_category(F.get(fields, i))) for i, n in enumerate(names)]
+    split = df.select(*keep, F.split(F.col(line), ",").alias("_fields"))
+    cleaned = split.select(
+        *keep, *[clean_category(F.get(F.col("_fields"), i)).alias(f"_f{i}") for i in range(len(names))]
+    )
+    return cleaned.select(
+        *keep, to_transactions([item(n, F.col(f"_f{i}")) for i, n in enumerate(names)]).alias("items")
     )
 
 
@@ -98,7 +103,15 @@ def frequent_itemsets(
     """
     spark: SparkSession = tx.sparkSession
     gcols = [group] if group else []
-    base = tx.select(*[F.col(c) for c in gcols], F.col(items).alias("items"))
+    # scanned for the totals, the single items and the patterns: keep it
+    base = tx.select(*[F.col(c) for c in gcols], F.col(items).alias("items")).persist()
+    try:
+        return _mine(spark, base, support, group, gcols, totals, allowed, tx)
+    finally:
+        base.unpersist()
+
+
+def _mine(spark, base, support, group, gcols, totals, allowed, tx) -> DataFrame:
     if totals is None:
         counted = base.where(F.size("items") > 0).groupBy(*gcols).count().collect()
         totals = {(r[group] if group else None): r["count"] for r in counted}

@@ -15,7 +15,7 @@ from quarry.functions.mapping import equal_width_bin
 from quarry.operators.itemsets import (
     frequent_itemsets,
     item,
-    parse_attribute_line,
+    parse_attribute_lines,
     son_candidates,
     son_itemsets,
     to_transactions,
@@ -33,10 +33,13 @@ N_CHUNKS = 4
 
 
 def attribute_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``line_id, items`` for every line with at least one item (identical lines stay separate)."""
+    """``line_id, items`` per line (identical lines stay separate).
+
+    Lines without items stay in the frame with an empty array; the miners count
+    only non-empty transactions, after the parsed lines are cached.
+    """
     lines = read_table(spark, tables_dir, "attribute_lines")
-    tx = lines.select("line_id", parse_attribute_line(F.col("line"), ATTRIBUTE_NAMES).alias("items"))
-    return tx.where(F.size("items") > 0)
+    return parse_attribute_lines(lines, "line", ATTRIBUTE_NAMES, keep=["line_id"])
 
 
 def _chunk(n_chunks: int = N_CHUNKS):
