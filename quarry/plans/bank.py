@@ -54,12 +54,21 @@ CONTACT_COLUMNS = [
 AGE_RANGE = (18, 100)
 
 
-def contacts(spark: SparkSession, tables_dir: str, cols: list[str] | None = None) -> DataFrame:
-    """One row per contact_id, restricted to ``cols``; categorical columns cleaned."""
+def contacts(
+    spark: SparkSession, tables_dir: str, cols: list[str] | None = None, not_null: list[str] = ()
+) -> DataFrame:
+    """One row per contact_id, restricted to ``cols``; categorical columns cleaned.
+
+    ``not_null`` drops rows with a NULL in those columns *before* the de-duplication
+    shuffle: copies of a contact are identical, so this keeps the same contacts and
+    moves fewer rows.  Cleaning never turns a value into NULL or back.
+    """
     raw = read_table(spark, tables_dir, "bank_contacts")
     keep = ["contact_id"] + [c for c in (cols or CONTACT_COLUMNS) if c != "contact_id"]
-    df = dedupe_by_key(raw.select(*keep), "contact_id")
-    return clean_text_columns(df)
+    picked = raw.select(*keep)
+    for c in not_null:
+        picked = picked.where(F.col(c).isNotNull())
+    return clean_text_columns(dedupe_by_key(picked, "contact_id"))
 
 
 def clean_text_columns(df: DataFrame) -> DataFrame:
@@ -72,7 +81,7 @@ def clean_text_columns(df: DataFrame) -> DataFrame:
 
 def balance_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximum, minimum and truncated average balance per age (rows with NULL age or balance out)."""
-    df = contacts(spark, tables_dir, ["age", "balance"]).where(F.col("age").isNotNull())
+    df = contacts(spark, tables_dir, ["age", "balance"], not_null=["age", "balance"])
     stats = group_extremes(df, "age", "balance")
     return stats.select(
         "age",
@@ -211,9 +220,7 @@ from c
 
 def job_share_within_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each cleaned job among contacts of the same age (NULL age or job left out)."""
-    df = contacts(spark, tables_dir, ["age", "job"]).where(
-        F.col("age").isNotNull() & F.col("job").isNotNull()
-    )
+    df = contacts(spark, tables_dir, ["age", "job"], not_null=["age", "job"])
     out = relative_frequency(df, "age", "job")
     return out.select("age", "job", "n", "age_total", "share")
 
@@ -288,7 +295,7 @@ def balance_equal_width_bins(spark: SparkSession, tables_dir: str, bins: int = 1
 
     The range is one global aggregate (two numbers), cross-joined as a one-row side.
     """
-    df = contacts(spark, tables_dir, ["balance"]).where(F.col("balance").isNotNull())
+    df = contacts(spark, tables_dir, ["balance"], not_null=["balance"])
     rng = df.agg(F.min("balance").alias("_lo"), F.max("balance").alias("_hi"))
     return df.crossJoin(F.broadcast(rng)).select(
         "contact_id", "balance", equal_width_bin("balance", F.col("_lo"), F.col("_hi"), bins).alias("bin")
