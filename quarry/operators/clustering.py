@@ -11,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.vectors import sq_dist_const
 
@@ -39,18 +41,49 @@ def nearest_centre(vector: str, centres: Sequence[Sequence[float]]) -> Column:
     return F.struct(best["cluster"].alias("cluster"), best["sq_dist"].alias("sq_dist"))
 
 
+def _partial_sums(batches, vector: str, centres: np.ndarray):
+    """Per partition: count and coordinate sums of the points nearest to each centre."""
+    k, d = centres.shape
+    counts = np.zeros(k)
+    sums = np.zeros((k, d))
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        x = np.asarray(batch.column(vector).flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
+        x = x.reshape(-1, d)
+        dist = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        nearest = dist.argmin(axis=1)  # the first minimum: ties go to the lower cluster
+        counts += np.bincount(nearest, minlength=k)
+        for j in range(d):
+            sums[:, j] += np.bincount(nearest, weights=x[:, j], minlength=k)
+    yield pa.RecordBatch.from_pydict(
+        {"cluster": pa.array(np.arange(k, dtype=np.int32)), "n": pa.array(counts),
+         "sums": pa.array([row.tolist() for row in sums], type=pa.list_(pa.float64()))}
+    )
+
+
 def lloyd_step(points: DataFrame, vector: str, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One assignment and update: new centres (an empty cluster keeps its centre) and counts."""
+    """One assignment and update: new centres (an empty cluster keeps its centre) and counts.
+
+    One stage without a shuffle: each partition returns k counts and k x d sums,
+    which are added up on the driver (partitions x k x (d + 1) numbers).
+    """
     k, d = centres.shape
-    assigned = points.select(nearest_centre(vector, centres.tolist())["cluster"].alias("_k"), vector)
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(F.col(vector)[j]).alias(f"_m{j}") for j in range(d)]
-    rows = assigned.groupBy("_k").agg(*aggs).collect()
-    new = centres.copy()
-    counts = np.zeros(k, dtype=np.int64)
-    for r in rows:
-        counts[r["_k"]] = r["_n"]
-        new[r["_k"]] = [r[f"_m{j}"] for j in range(d)]
-    return new, counts
+    schema = T.StructType(
+        [T.StructField("cluster", T.IntegerType()), T.StructField("n", T.DoubleType()),
+         T.StructField("sums", T.ArrayType(T.DoubleType()))]
+    )
+    c = np.asarray(centres, dtype=np.float64)
+    parts = points.select(vector).mapInArrow(lambda it: _partial_sums(it, vector, c), schema).collect()
+    counts = np.zeros(k)
+    sums = np.zeros((k, d))
+    for r in parts:
+        counts[r["cluster"]] += r["n"]
+        sums[r["cluster"]] += np.array(r["sums"])
+    new = c.copy()
+    filled = counts > 0
+    new[filled] = sums[filled] / counts[filled][:, None]
+    return new, counts.astype(np.int64)
 
 
 def kmeans_lloyd(
