@@ -23,7 +23,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(column: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """``start, end, data, offsets`` for runs of rows of at most ``max_bytes``, or one longer row.
+    """``start, end, data, offsets`` for runs of up to 2,048 rows and ``max_bytes``, or one longer row.
 
     ``data`` has the UTF-8 bytes of rows ``start`` to ``end`` and ``offsets`` where each begins,
     with the end last.  NULL counts as empty.
@@ -36,7 +36,7 @@ def text_chunks(column: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[in
     start = 0
     while start < n:
         end = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
-        end = min(end, n, start + 65535)
+        end = min(end, n, start + 2048)
         yield start, end, bytes_[ends[start] : ends[end]], ends[start : end + 1] - ends[start]
         start = end
 
@@ -79,6 +79,4 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     keys.sort()
     keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
     begins = np.searchsorted(keys, np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(48))
-    if len(counts) == 65536:
-        begins[-1] = len(keys)
     return keys & np.uint64((1 << 48) - 1), begins

@@ -5,12 +5,16 @@ from their sizes.  Sizes are cut into bands; in a band the hash domain is cut in
 parts, so two similar sets have some part in common that no difference touches.  A set's
 signatures are the hashes of its parts, and similar sets always share one.
 
-Parts that are empty carry no signature.  A set with too few filled parts to be sure of a match
-is signed again under another partition of the domain; since both sets of a pair go through the
-same partitions in the same order, no pair is lost.
-
-Sets that share signatures are compared exactly on their texts: first each with the smallest
-member of its group, then only pairs that are not connected yet.
+Parts that are empty carry no signature, and the first partitions leave out shingles that very
+many documents share, so that a common line does not bring strangers together.  A set with too
+few filled parts to be sure of a match is signed again under another partition, of the whole
+domain.  Both sets of a pair go through the same partitions in the same order, so no pair is
+lost, whichever shingles are left out.
+
+Sets that share signatures are compared exactly on their texts: first each with the centre of
+its group, then only pairs that are not connected yet.  A sketch of 1,024 parity bits per set rules
+out most of the other pairs before: an element that only one set has flips one bit, so sets
+differ in at least as many elements as bits.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import mix, shingle_sets, text_chunks
@@ -29,8 +33,14 @@ from quarry.session import shared_dir
 
 WIDTH = 5
 PERCENT = 80
+#: Shingles left out of the first partitions: those in most documents, from COMMON_FROM on.  They
+#: only decide which documents are compared, never the result.
+COMMON = 1 << 17
+COMMON_FROM = 30
+RARE_TURNS = 5
+COUNT_TOGETHER = 4_000_000
 _U = np.uint64
-_NODE = "node long, doc_id long, text_key long, n_shingles long, set_key string"
+_NODE = "node long, doc_id long, text_key long, n_shingles long, set_key string, parity array<long>"
 
 
 def bands(percent: int) -> list[int]:
@@ -42,8 +52,11 @@ def bands(percent: int) -> list[int]:
     return last
 
 
-def signatures(sets: np.ndarray, begins: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of sorted sets of 48-bit hashes, and the number of the set each belongs to."""
+def signatures(sets: np.ndarray, begins: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of sorted sets of 48-bit hashes, and the number of the set each belongs to.
+
+    ``common`` has the hashes, sorted, that the first partitions leave out.
+    """
     top = np.array(bands(percent))
     sizes = np.diff(begins)
     band = np.searchsorted(top, sizes)
@@ -57,21 +70,25 @@ def signatures(sets: np.ndarray, begins: np.ndarray, percent: int) -> tuple[np.n
         n, u = sizes[who], top[where]
         # Two similar sets differ in at most this many elements.
         k = np.minimum(n * (100 - percent) // percent, 2 * u * (100 - percent) // (100 + percent))
-        parts = k * 0 + 2 * u * (100 - percent) // (100 + percent) * 108 // 100 + 1 + (u > 4)
+        parts = k * 0 + 2 * u * (100 - percent) // (100 + percent) * 116 // 100 + 1 + (u > 4)
         row = np.repeat(np.arange(len(who)), n)
         at = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(begins[who], n)
         h = sets[at]
         if turn:
             h = mix(h + _U(turn)) >> _U(16)
+        if turn < RARE_TURNS and len(common):
+            rare = common[np.minimum(np.searchsorted(common, sets[at]), len(common) - 1)] != sets[at]
+            row, h = row[rare], h[rare]
         part = (h >> _U(16)) * parts[row].astype(_U) >> _U(32)
         key = (row.astype(_U) << _U(32)) | part
         if turn:
             order = np.argsort(key, kind="stable")
             key, h = key[order], h[order]
-        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
         owner = (key[first] >> _U(32)).astype(np.int64)
         tag = mix((where[owner].astype(_U) << _U(40)) + (key[first] & _U(0xFFFFFFFF)) + (_U(turn) << _U(56)))
-        out.append((mix(np.add.reduceat(mix(h), first) + tag), who[owner]))
+        if len(first):
+            out.append((mix(np.add.reduceat(mix(h), first) + tag), who[owner]))
         filled = np.bincount(owner, minlength=len(who))
         who, where, turn = who[filled <= k], where[filled <= k], turn + 1
     if not out:
@@ -79,7 +96,44 @@ def signatures(sets: np.ndarray, begins: np.ndarray, percent: int) -> tuple[np.n
     return np.concatenate([a for a, _ in out]), np.concatenate([b for _, b in out])
 
 
-def _sign(width: int, percent: int, ranges: int) -> Callable:
+def _parities(sets: np.ndarray, begins: np.ndarray) -> pa.Array:
+    """For each set, 1,024 bits that tell whether an odd number of its elements fall on them."""
+    row = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    odd = np.bincount(row * 1024 + (sets & _U(1023)).astype(np.int64), minlength=1024 * (len(begins) - 1)) & 1
+    longs = np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(longs) + 1, 16, dtype=np.int32)), pa.array(longs))
+
+
+def _repeated(width: int) -> Callable:
+    """Shingles that stand out in a stretch of documents, with the number of different texts."""
+
+    def count(held: list[np.ndarray]) -> pa.RecordBatch:
+        shingle, n = np.unique(np.concatenate(held), return_counts=True)
+        often = n >= 3
+        return pa.RecordBatch.from_arrays([pa.array(shingle[often].astype(np.int64)), pa.array(n[often])], ["shingle", "n"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [np.zeros(0, _U)], 0
+        for batch in batches:
+            for _, _, data, offsets in text_chunks(batch.column("text")):
+                held.append(shingle_sets(data, offsets, width)[0])
+                size += len(held[-1])
+                if size > COUNT_TOGETHER:
+                    yield count(held)
+                    held, size = [np.zeros(0, _U)], 0
+        yield count(held)
+
+    return run
+
+
+def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """Hashes of at most ``COMMON`` shingles that most documents share, sorted."""
+    counts = docs.select("text").mapInArrow(_repeated(width), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = counts.filter(F.col("n") >= COMMON_FROM).orderBy(F.desc("n"), "shingle").limit(COMMON)
+    return np.sort(np.array([r[0] for r in top.select("shingle").collect()], _U))
+
+
+def _sign(width: int, percent: int, ranges: int, common: np.ndarray) -> Callable:
     """Rows of documents to signatures by hash range, packed, and one row per document."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,12 +148,12 @@ def _sign(width: int, percent: int, ranges: int) -> Callable:
                 ids = [batch.column(c).slice(start, end - start) for c in ("doc_id", "text_key")]
                 none, n = pa.nulls(end - start, pa.binary()), end - start
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(node % ranges, pa.int32()), none, none, pa.array(node), *ids, pa.array(sizes.astype(np.int64)), pa.array(keys, pa.string())],
+                    [pa.array(node % ranges, pa.int32()), none, none, pa.array(node), *ids, pa.array(sizes.astype(np.int64)), pa.array(keys, pa.string()), _parities(sets, begins)],
                     _PACKED,
                 )
                 # Of equal sets in a chunk, one is enough.
                 _, first = np.unique(np.stack([a, b]), axis=1, return_index=True)
-                signs, owner = signatures(sets, begins, percent)
+                signs, owner = signatures(sets, begins, percent, common)
                 one = np.isin(owner, first)
                 signs, owner = signs[one], owner[one]
                 order = np.argsort(signs)
@@ -107,7 +161,7 @@ def _sign(width: int, percent: int, ranges: int) -> Callable:
                 cuts = np.searchsorted((signs >> _U(32)) * _U(ranges) >> _U(32), np.arange(ranges + 1, dtype=_U))
                 full = np.flatnonzero(np.diff(cuts))
                 packed = [[x[cuts[r] : cuts[r + 1]].tobytes() for r in full] for x in (signs, owner.astype(np.uint16))]
-                rest = [pa.nulls(len(full), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.string())]
+                rest = [pa.nulls(len(full), t) for t in _REST]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(full, pa.int32()), *[pa.array(p, pa.binary()) for p in packed], pa.array(np.full(len(full), base)), *rest], _PACKED
                 )
@@ -116,6 +170,7 @@ def _sign(width: int, percent: int, ranges: int) -> Callable:
     return run
 
 
+_REST = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()))
 _PACKED = ["range", "signs", "owners", *[c.split()[0] for c in _NODE.split(", ")]]
 
 
@@ -145,7 +200,7 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, keep = np.unique(members, return_index=True)
         kept = np.repeat(np.isin(np.arange(len(first)), keep), count)
         bucket, node = np.repeat(members, count)[kept].view(np.int64), node[kept]
-        rest = [pa.nulls(len(node), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.string())]
+        rest = [pa.nulls(len(node), t) for t in _REST]
         yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(node), *rest], names)
 
 
@@ -171,6 +226,12 @@ def _similar(width: int, percent: int) -> Callable:
     return run
 
 
+def _can_be_similar(percent: int) -> Column:
+    """Whether the parity sketches of two sets leave room for the similarity."""
+    flips = sum((F.bit_count(F.get("parity_a", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(16)), F.lit(0))
+    return flips * (100 + percent) <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     a, b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar(width, percent), "a long, b long")
@@ -179,8 +240,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Classes of near-duplicates among the rows of ``docs(doc_id, text)``.
 
-    Returns per row ``doc_id, text_key`` (hash of the text), ``n_shingles`` and ``component_id``,
-    the smallest ``doc_id`` that links lead to.  Two rows are linked when 100 * common shingles
+    Returns per row ``doc_id, text_key`` (hash of the text), ``n_shingles``, ``component_id``, the
+    smallest ``doc_id`` that links lead to, and ``class_key``, which names the class in this result.  Two rows are linked when 100 * common shingles
     >= ``percent`` * all their shingles.  Rows without words are linked with nothing and stand
     alone, as do rows of an id that no link reaches.  Rows that repeat an id are judged one by one; a
     NULL id takes part but names a component only if no other member has an id.
@@ -191,7 +252,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     tasks = size // (24 << 20) + 8
     packed = "range int, signs binary, owners binary, " + _NODE
     found = (
-        keyed.mapInArrow(_sign(width, percent, 4 * tasks), packed)
+        keyed.mapInArrow(_sign(width, percent, 4 * tasks, common_shingles(keyed, width)), packed)
         .repartition(tasks, "range")
         .mapInArrow(_groups, "bucket long, " + _NODE)
         .checkpoint()
@@ -202,23 +263,29 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     buckets = (
         found.filter("bucket is not null").select("bucket", "node").join(of_node, "node").select("bucket", F.col("class").alias("node")).distinct()
     )
-    sizes = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("members")).filter("members > 1")
-    buckets = buckets.join(sizes, "bucket").checkpoint()
+    # A group's centre is the member that shares signatures with most others.
+    shared = buckets.groupBy("node").agg(F.count("*").alias("shared"))
+    centre = F.max(F.struct("shared", (-F.col("node")).alias("node")))
+    sizes = buckets.join(shared, "node").groupBy("bucket").agg((-centre["node"]).alias("first"), F.count("*").alias("members"))
+    buckets = buckets.join(sizes.filter("members > 1"), "bucket").checkpoint()
 
     wanted = buckets.select("node").distinct()
     keys = classes.select("r.*").join(wanted, "node").select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     texts = keyed.join(keys, same).select("node", "text").dropDuplicates(["node"]).checkpoint()
 
-    stars = buckets.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = _verify(stars, texts, width, percent).checkpoint()
+    sketch = nodes.select("node", "n_shingles", "parity")
+    sides = {x: sketch.select(*[F.col(c).alias(f"{c}_{x}") for c in sketch.columns]) for x in "ab"}
+    stars = buckets.filter("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct()
+    sketched = stars.join(sides["a"], F.col("a") == F.col("node_a")).join(sides["b"], (F.col("b") == F.col("node_b")) & _can_be_similar(percent))
+    links = _verify(sketched.select("a", "b"), texts, width, percent).checkpoint()
     joined = connected_components(links)
     left = buckets.join(joined, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     open_ = left.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("bucket")
-    rest = left.join(open_, "bucket").join(nodes.select("node", "n_shingles"), "node")
-    one, two = (rest.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n_shingles")]) for x in "ab")
-    near = (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-    others = one.join(two, "bucket").filter((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & near)
+    rest = left.join(open_, "bucket").join(sketch, "node")
+    one, two = (rest.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n_shingles", "parity")]) for x in "ab")
+    apart = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+    others = one.withColumnRenamed("bucket", "_bucket").join(two, (F.col("_bucket") == F.col("bucket")) & apart & _can_be_similar(percent))
     pairs = others.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     more = _verify(pairs, texts, width, percent).checkpoint()
     if more.limit(1).count():
@@ -227,10 +294,18 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     component = of_node.join(joined.withColumnRenamed("node", "class"), "class", "left").select("node", F.coalesce("component", "class").alias("c"))
     placed = nodes.join(component, "node", "left").withColumn("c", F.coalesce("c", "node"))
     names = placed.groupBy("c").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(names, "c").select("doc_id", "text_key", "n_shingles", "component_id")
+    return placed.join(names, "c").select("doc_id", "text_key", "n_shingles", "component_id", F.col("c").alias("class_key"))
 
 
 def keep_one(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one row of each near-duplicate class: the one with the smallest id, unchanged."""
-    classes = near_duplicates(docs, width, percent)
-    return docs
+    """``docs`` with one document of each near-duplicate class: the one with the smallest id, unchanged.
+
+    Rows equal in id and text are one document.  Rows without words all stay.
+    """
+    classes = near_duplicates(docs, width, percent).filter("n_shingles > 0")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    kept = classes.groupBy("class_key").agg(F.min(rank).alias("_kept"))
+    gone = classes.join(kept, "class_key").filter(rank != F.col("_kept"))
+    gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    return docs.join(gone, same, "left_anti")
