@@ -174,9 +174,9 @@ def _sum_up(totals: list[Totals]) -> Callable:
         tables, root = np.zeros(len(own.count)), 0.0
         for tables, _, above in own.sweeps(totals):
             root = above.sum()
-        customers, seated = (np.bincount(own.context, x, CONTEXTS) for x in (own.count, tables))
+        customers, seated = (np.bincount(own.context, x, CONTEXTS).astype(float) for x in (own.count, tables))
         values = [np.append(np.arange(CONTEXTS), [-1, -2]), np.append(customers, [0, (own.word_count > 0).sum()]), np.append(seated, [root, 0])]
-        yield pa.RecordBatch.from_arrays([pa.array(values[0].astype(np.int64)), *map(pa.array, values[1:])], ["context", "customers", "tables"])
+        yield pa.RecordBatch.from_arrays([pa.array(values[0].astype(np.int64)), *(pa.array(x, pa.float64()) for x in values[1:])], ["context", "customers", "tables"])
 
     return run
 
