@@ -41,10 +41,10 @@ def equal_width_bin(x: Column | str, lo: Column, hi: Column, bins: int = 10) ->
 
     Bin b covers ``(lo + b*w, lo + (b+1)*w]`` with ``w = (hi - lo) / bins``; ``lo`` itself
     is in bin 0 and ``hi`` in the last bin.  When ``lo == hi`` every value is in bin 0.
+    NULL has no bin.
     """
     v = (F.col(x) if isinstance(x, str) else x).cast("double")
     width = (hi.cast("double") - lo.cast("double")) / F.lit(float(bins))
     raw = F.ceil((v - lo.cast("double")) / width) - 1
-    return F.when(hi == lo, F.lit(0)).otherwise(
-        F.greatest(F.lit(0), F.least(F.lit(bins - 1), raw)).cast("int")
-    )
+    inside = F.when(hi == lo, F.lit(0)).otherwise(F.greatest(F.lit(0), F.least(F.lit(bins - 1), raw)).cast("int"))
+    return F.when(v.isNotNull(), inside)

@@ -114,14 +114,9 @@ def frequency_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     order.  The ranking uses distributed positions, so a column with very many
     distinct values (free-text notes) is not funnelled through one task.
     """
-    parts = [
-        df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("category")).count()
-        .select(F.lit(c).alias("column_name"), "category", F.col("count").alias("n"))
-        for c in cols
-    ]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in cols])
+    pairs = df.select(F.explode(values).alias("_v")).select("_v.*").where(F.col("category").isNotNull())
+    counts = pairs.groupBy("column_name", "category").agg(F.count("*").alias("n"))
     ranked = with_position(
         counts, [F.col("column_name"), F.col("n").desc(), F.col("category")], name="_pos"
     )

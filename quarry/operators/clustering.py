@@ -65,8 +65,8 @@ def _partial_sums(batches, vector: str, centres: np.ndarray):
 def lloyd_step(points: DataFrame, vector: str, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One assignment and update: new centres (an empty cluster keeps its centre) and counts.
 
-    One stage without a shuffle: each partition returns k counts and k x d sums,
-    which are added up on the driver (partitions x k x (d + 1) numbers).
+    Each partition returns k counts and k x d sums, which Spark adds up by cluster, so k rows
+    reach the driver however many partitions there are.
     """
     k, d = centres.shape
     schema = T.StructType(
@@ -74,7 +74,9 @@ def lloyd_step(points: DataFrame, vector: str, centres: np.ndarray) -> tuple[np.
          T.StructField("sums", T.ArrayType(T.DoubleType()))]
     )
     c = np.asarray(centres, dtype=np.float64)
-    parts = points.select(vector).mapInArrow(lambda it: _partial_sums(it, vector, c), schema).collect()
+    partial = points.select(vector).mapInArrow(lambda it: _partial_sums(it, vector, c), schema)
+    added = F.array(*[F.sum(F.get("sums", F.lit(i))) for i in range(d)])
+    parts = partial.groupBy("cluster").agg(F.sum("n").alias("n"), added.alias("sums")).collect()
     counts = np.zeros(k)
     sums = np.zeros((k, d))
     for r in parts:

@@ -104,7 +104,8 @@ def fit_linear_svm(
     is clearly below 1 (multiplier C, summed on Spark) or clearly above 1 (multiplier
     0), solves the small problem of the rows in the margin band exactly by SMO on
     the driver, and checks the optimality conditions of all rows in one more pass,
-    widening the band until they hold.  A non-positive bound is refused with
+    widening the band until they hold.  A fit that cannot be proved optimal, or whose
+    band has over ``max_band_rows`` rows, fails with ``RuntimeError``.  A non-positive bound is refused with
     ``ValueError``.
     """
     cs = [float(c) for c in bounds]
@@ -176,7 +177,7 @@ def _margin(theta) -> Column:
 
 def _exact_finish(data: DataFrame, theta: np.ndarray, c: float, eps: float, max_rows: int) -> np.ndarray:
     """Exact optimum near ``theta``; the band around ``theta``'s margin widens until the
-    conditions of every row hold.  Falls back to ``theta`` if the band grows past ``max_rows``."""
+    conditions of every row hold.  Fails if the band grows past ``max_rows`` or no optimum is found."""
     theta = np.asarray(theta, dtype=np.float64)
     m = _margin(theta)
     for _ in range(10):
@@ -188,7 +189,7 @@ def _exact_finish(data: DataFrame, theta: np.ndarray, c: float, eps: float, max_
         ).first()
         rows = data.where(~low & ~high).select("x1", "x2", "y").limit(max_rows + 1).collect()
         if len(rows) > max_rows:
-            break
+            raise RuntimeError(f"more than {max_rows} rows lie near the margin for bound {c}; raise max_band_rows")
         xb = np.array([[r[0], r[1]] for r in rows], dtype=np.float64).reshape(-1, 2)
         yb = np.array([r[2] for r in rows], dtype=np.float64)
         solved = _smo_band(xb, yb, c, c * np.array([fixed["a"], fixed["b"]]), -c * fixed["s"])
@@ -201,7 +202,7 @@ def _exact_finish(data: DataFrame, theta: np.ndarray, c: float, eps: float, max_
             if bad["l"] == 0 and bad["h"] == 0:
                 return np.asarray(solved)
         eps *= 2
-    return theta
+    raise RuntimeError(f"no optimum found for bound {c}")
 
 
 def _smo_band(x: np.ndarray, y: np.ndarray, c: float, w0: np.ndarray, target: float, tol: float = 1e-12):
@@ -240,6 +241,8 @@ def _smo_band(x: np.ndarray, y: np.ndarray, c: float, w0: np.ndarray, target: fl
         a[i] += y[i] * t
         a[j] -= y[j] * t
         w = w + t * (x[i] - x[j])
+    else:
+        return None
     if n == 0:
         return None
     v = y - x @ w

@@ -266,7 +266,8 @@ def bank_contacts_clean(spark: SparkSession, tables_dir: str, out_dir: str | Non
     )
     path = out_dir or f"{job_dir(spark, 'bank_contacts_clean', tables_dir)}/contacts"
     write_partitioned(flagged, path, "quarantined", sort_within=["contact_id"])
-    return spark.read.parquet(f"{path}/quarantined=false").select(*CONTACT_COLUMNS)
+    # With its schema given, the table can be read even if no row is valid.
+    return spark.read.schema(flagged.schema).parquet(path).where(~F.col("quarantined")).select(*CONTACT_COLUMNS)
 
 
 def _in_list_sql(c: str, values: list[str]) -> str:
@@ -296,7 +297,9 @@ def balance_equal_width_bins(spark: SparkSession, tables_dir: str, bins: int = 1
     The range is one global aggregate (two numbers), cross-joined as a one-row side.
     """
     df = contacts(spark, tables_dir, ["balance"], not_null=["balance"])
-    rng = df.agg(F.min("balance").alias("_lo"), F.max("balance").alias("_hi"))
+    # Copies of a contact do not change the range, so it comes from the raw rows.
+    raw = read_table(spark, tables_dir, "bank_contacts")
+    rng = raw.agg(F.min("balance").alias("_lo"), F.max("balance").alias("_hi"))
     return df.crossJoin(F.broadcast(rng)).select(
         "contact_id", "balance", equal_width_bin("balance", F.col("_lo"), F.col("_hi"), bins).alias("bin")
     )

@@ -36,7 +36,7 @@ def parse_bayes_lines(raw: DataFrame, d: int = N_FEATURES) -> DataFrame:
         "sample_id",
         "dataset",
         F.slice("_nums", 1, d).alias("features"),
-        F.when(F.col("dataset") == "train", F.element_at("_nums", d + 1).cast("int")).alias("label"),
+        F.when(F.col("dataset") == "train", F.get("_nums", F.lit(d)).cast("int")).alias("label"),
         first_failure(checks).alias("reason"),
     )
 

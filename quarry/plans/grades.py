@@ -165,10 +165,11 @@ select campus, count(distinct roll) as n_students from p where year > 94 or year
 def approx_students_by_campus(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct students per campus (relative standard error ``rsd``).
 
-    Each campus keeps a fixed-size sketch, so memory does not grow with the file and
-    repeated lines cannot raise the estimate.
+    Each campus keeps a fixed-size sketch, so memory does not grow with the file.
+    Repeated lines cannot raise the estimate, so they are not removed first.
     """
-    rows = cohort_grades(spark, tables_dir)
+    lines, _ = parse_grades(read_table(spark, tables_dir, "grade_records"))
+    rows = with_roll_parts(lines).where("in_range")
     est = approx_count_distinct_by(rows, "campus", "roll", rsd=rsd)
     return est.select("campus", F.col("n_est").alias("n_students_est"))
 

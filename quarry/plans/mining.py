@@ -88,7 +88,8 @@ BANK_ITEM_COLUMNS = [
 def bank_transactions(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """One transaction per contact: binned age and balance plus the cleaned categorical values."""
     df = contacts(spark, tables_dir, ["age", "balance"] + BANK_ITEM_COLUMNS)
-    rng = df.agg(
+    # Copies of a contact do not change the ranges, so they come from the raw rows.
+    rng = read_table(spark, tables_dir, "bank_contacts").agg(
         F.min("age").alias("_alo"), F.max("age").alias("_ahi"),
         F.min("balance").alias("_blo"), F.max("balance").alias("_bhi"),
     )
@@ -106,8 +107,7 @@ def bank_contact_itemsets(spark: SparkSession, tables_dir: str, support: float =
     """Itemsets of bank contacts above ``support``; every contact counts in the total."""
     tx = bank_transactions(spark, tables_dir).persist()
     total = tx.count()
-    out = frequent_itemsets(tx, support, totals={None: total})
-    return out
+    return frequent_itemsets(tx, support, totals={None: total})
 
 
 # ----------------------------------------------------------------------------- DuckDB statements

@@ -5,15 +5,15 @@ Both read the contact table as a file stream, keep their progress in a checkpoin
 under the shared folder, and run with an ``availableNow`` trigger by default, so a
 call processes whatever arrived since the last run and stops.  A restart resumes
 from the checkpoint: finished batches are never re-applied, and a batch that was
-cut off is replayed with the same input, which both sinks absorb (the upsert is
-idempotent, the statistics table is rewritten whole).
+cut off is replayed with the same input, which both sinks absorb (each batch of
+contacts has its own folder, the statistics table is rewritten whole).
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.bank import CONTACT_COLUMNS, clean_text_columns, contact_checks
@@ -21,8 +21,6 @@ from quarry.operators.relational import first_failure
 from quarry.session import job_dir
 from quarry.sources.tables import BANK_CONTACTS, table_path
 
-N_TARGET_BUCKETS = 16
-
 
 def contact_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The contact table as a stream of newly arrived files, with its declared schema."""
@@ -43,79 +41,48 @@ def _run(query_builder, trigger_once: bool = True):
         raise q.exception()
 
 
-def latest_per_contact(df: DataFrame) -> DataFrame:
-    """One row per contact_id: the one recorded last (copies are identical, so any copy)."""
-    w = Window.partitionBy("contact_id").orderBy(F.col("recorded_at").desc())
-    return df.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk")
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """State with one entry per contact outgrows memory, so it goes to RocksDB."""
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str, buckets: int) -> None:
-    """Clean, validate and merge one micro-batch into the bucketed target table.
+def write_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
+    """Clean and validate one micro-batch of new contacts and write it to folders of its own.
 
-    Only the buckets that the batch touches are read and rewritten (dynamic
-    partition overwrite).  The merged rows are checkpointed before the write, so
-    the write never reads the folder it replaces.
+    Nothing written before is touched, and a batch that is replayed after a failure replaces only
+    what it had left behind itself.
     """
-    spark = batch.sparkSession
     cleaned = clean_text_columns(batch.select(*CONTACT_COLUMNS))
-    flagged = cleaned.withColumns(
-        {
-            "failed_column": first_failure(contact_checks()),
-            "bucket": F.pmod(F.xxhash64("contact_id"), F.lit(buckets)).cast("int"),
-        }
-    ).persist()
+    flagged = cleaned.withColumn("failed_column", first_failure(contact_checks())).persist()
     try:
-        _merge(spark, flagged, batch_id, target, quarantine)
+        bad = F.col("failed_column").isNotNull()
+        flagged.where(bad).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        flagged.where(~bad).drop("failed_column").write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
     finally:
         flagged.unpersist()
 
 
-def _merge(spark, flagged: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
-    flagged.where(F.col("failed_column").isNotNull()).drop("bucket").write.mode("overwrite").parquet(
-        f"{quarantine}/batch={batch_id}"
-    )
-    valid = flagged.where(F.col("failed_column").isNull()).drop("failed_column")
-    touched = [r["bucket"] for r in valid.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    incoming = latest_per_contact(valid)
-    try:
-        existing = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-        merged = latest_per_contact(existing.unionByName(incoming))
-    except Exception as err:  # the first batch finds no target yet
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition("bucket")
-        .sortWithinPartitions("bucket", "contact_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
-
-
 def contacts_stream_upsert(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
-    buckets: int = N_TARGET_BUCKETS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream contacts in arrival order and upsert them into the clean table keyed by contact_id.
+    """Stream contacts in arrival order into the clean table, one row per contact_id.
 
-    Returns the target table after all available input is consumed.
+    Copies of a contact are identical, so the first to arrive is kept and streaming state
+    remembers its id.  Returns the table after all available input is consumed.
     """
     base = out_dir or job_dir(spark, "contacts_stream_upsert", tables_dir)
     target, quarantine = f"{base}/contacts", f"{base}/quarantine"
-    stream = contact_stream(spark, tables_dir, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: upsert_batch(df, bid, target, quarantine, buckets)
-    ).option("checkpointLocation", f"{base}/checkpoint")
+    _keep_state_on_disk(spark)
+    stream = contact_stream(spark, tables_dir, max_files_per_trigger).dropDuplicates(["contact_id"])
+    writer = stream.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, target, quarantine)).option(
+        "checkpointLocation", f"{base}/checkpoint"
+    )
     _run(writer)
-    return spark.read.parquet(target).select(*CONTACT_COLUMNS)
+    return spark.read.schema(BANK_CONTACTS).parquet(target).select(*CONTACT_COLUMNS)
 
 
 def _write_stats(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -134,9 +101,10 @@ def streaming_balance_stats_by_age(
     base = out_dir or job_dir(spark, "streaming_balance_stats_by_age", tables_dir)
     stats_path = f"{base}/stats"
     stream = contact_stream(spark, tables_dir, max_files_per_trigger).select("contact_id", "age", "balance")
+    _keep_state_on_disk(spark)
     per_age = (
-        stream.dropDuplicates(["contact_id"])
-        .where(F.col("age").isNotNull() & F.col("balance").isNotNull())
+        stream.where(F.col("age").isNotNull() & F.col("balance").isNotNull())
+        .dropDuplicates(["contact_id"])
         .groupBy("age")
         .agg(
             F.max("balance").alias("max_balance"),
