@@ -270,9 +270,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     buckets = buckets.join(sizes.filter("members > 1"), "bucket").checkpoint()
 
     wanted = buckets.select("node").distinct()
-    keys = classes.select("r.*").join(wanted, "node").select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-    texts = keyed.join(keys, same).select("node", "text").dropDuplicates(["node"]).checkpoint()
+    # A NULL id is spelled out as two columns: repeated rows then fall away where the join has put
+    # them, and the texts are not shuffled a second time.
+    row = ["_id", "_no_id", "text_key"]
+    ids = {"_id": F.coalesce("doc_id", F.lit(0)), "_no_id": F.col("doc_id").isNull()}
+    keys = classes.select("r.*").join(wanted, "node").withColumns(ids).select("node", *row)
+    texts = keyed.withColumns(ids).select("text", *row).join(keys, row).dropDuplicates(row).select("node", "text").checkpoint()
 
     sketch = nodes.select("node", "n_shingles", "parity")
     sides = {x: sketch.select(*[F.col(c).alias(f"{c}_{x}") for c in sketch.columns]) for x in "ab"}
