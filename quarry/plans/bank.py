@@ -288,6 +288,46 @@ BANK_CONTACTS_CLEAN_SQL = (
     + " and ".join(_in_list_sql(c, v) for c, v in DICTIONARY.items())
 )
 
+# ----------------------------------------------------------------------------- clients
+
+# The client id that stands for all callers who were not identified.
+UNIDENTIFIED_CLIENT = 51999999999
+
+
+def client_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's attributes at the latest valid contact, number of contacts and any subscription.
+
+    Unidentified callers, who may be a large share of all contacts, are left out before the
+    contacts are grouped, as are contacts without a client.
+    """
+    valid = contacts(spark, tables_dir).where(first_failure(contact_checks()).isNull())
+    known = valid.where(F.col("client_id") != UNIDENTIFIED_CLIENT)
+    latest = F.max(F.struct("recorded_at", "contact_id", "age", "job", "marital", "education", "balance"))
+    profiles = known.groupBy("client_id").agg(
+        F.count("*").alias("n_contacts"), latest.alias("_last"), F.count_if(F.col("y") == "yes").alias("_n_yes")
+    )
+    return profiles.select(
+        "client_id",
+        "n_contacts",
+        F.col("_last.contact_id").alias("last_contact_id"),
+        F.col("_last.recorded_at").alias("last_recorded_at"),
+        *[F.col(f"_last.{c}").alias(c) for c in ("age", "job", "marital", "education", "balance")],
+        (F.col("_n_yes") > 0).alias("subscribed"),
+    )
+
+
+CLIENT_PROFILES_SQL = f"""
+with v as ({BANK_CONTACTS_CLEAN_SQL}),
+k as (select *, count(*) over (partition by client_id) as n_contacts,
+             count(*) filter (y = 'yes') over (partition by client_id) as n_yes,
+             row_number() over (partition by client_id
+                                order by recorded_at desc nulls last, contact_id desc) as place
+      from v where client_id <> {UNIDENTIFIED_CLIENT})
+select client_id, n_contacts, contact_id as last_contact_id, recorded_at as last_recorded_at,
+       age, job, marital, education, balance, n_yes > 0 as subscribed
+from k where place = 1
+"""
+
 # ----------------------------------------------------------------------------- binning and indexing
 
 

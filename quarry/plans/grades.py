@@ -150,6 +150,26 @@ from k
 """
 
 
+def grade_quarantine_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number of quarantined grade lines per reason, written beside the sorted grade report."""
+    base = out_dir or job_dir(spark, "grade_report_sorted", tables_dir)
+    _, bad = parse_grades(read_table(spark, tables_dir, "grade_records"))
+    counts = bad.groupBy("reason").agg(F.count("*").alias("n_lines"))
+    write_report(counts, f"{base}/quarantine_counts", ["reason"])
+    return spark.read.schema("reason string, n_lines bigint").parquet(f"{base}/quarantine_counts")
+
+
+GRADE_QUARANTINE_COUNTS_SQL = f"""
+with {_VALID_SQL},
+f as (select coalesce(regexp_full_match(roll, '[0-9]{{2}}[PIKLF][0-9]{{4}}'), false) as roll_ok,
+             coalesce(length(course) > 0, false) as course_ok,
+             coalesce(grade in ('A', 'B', 'C', 'D', 'F'), false) as grade_ok from t)
+select case when not roll_ok then 'roll' when not course_ok then 'course' else 'grade' end as reason,
+       count(*) as n_lines
+from f where not (roll_ok and course_ok and grade_ok) group by reason
+"""
+
+
 def students_by_campus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct students per campus among valid lines of cohorts 95 to 18."""
     rows = cohort_grades(spark, tables_dir)

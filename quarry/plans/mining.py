@@ -72,6 +72,28 @@ def frequent_itemsets_low_support(spark: SparkSession, tables_dir: str, support:
     return frequent_itemsets(attribute_transactions(spark, tables_dir), support)
 
 
+def attribute_association_rules(
+    spark: SparkSession, tables_dir: str, support: float = 0.1, out_dir: str | None = None
+) -> DataFrame:
+    """If-then rules from the attribute itemsets above ``support``, with confidence and lift.
+
+    Each item of an itemset is once the consequent of the others.  Every part of a frequent
+    itemset is frequent too, so all counts come from the itemsets and no line is read again.
+    """
+    base = out_dir or job_dir(spark, "attribute_association_rules", tables_dir)
+    frequent_itemsets_low_support(spark, tables_dir, support).write.mode("overwrite").parquet(f"{base}/itemsets")
+    sets = spark.read.parquet(f"{base}/itemsets")
+    rules = sets.where(F.size("itemset") > 1).withColumn("consequent", F.explode("itemset"))
+    rules = rules.withColumn("antecedent", F.array_remove("itemset", F.col("consequent")))
+    given = sets.select(F.col("itemset").alias("antecedent"), F.col("n").alias("_n_given"))
+    single = sets.where(F.size("itemset") == 1)
+    single = single.select(F.get("itemset", F.lit(0)).alias("consequent"), F.col("support").alias("_share"))
+    confidence = F.col("n") / F.col("_n_given")
+    return rules.join(given, "antecedent").join(single, "consequent").select(
+        "antecedent", "consequent", "n", "support", confidence.alias("confidence"), (confidence / F.col("_share")).alias("lift")
+    )
+
+
 def itemset_candidates_son(
     spark: SparkSession, tables_dir: str, support: float = 0.3, n_chunks: int = N_CHUNKS
 ) -> DataFrame:
@@ -145,6 +167,14 @@ from s group by itemset having count(*) > {support} * (select count(*) from t)
 FREQUENT_ITEMSETS_SON_SQL = _frequent_sql(0.4)
 FREQUENT_ITEMSETS_LOW_SUPPORT_SQL = _frequent_sql(0.1)
 
+ATTRIBUTE_ASSOCIATION_RULES_SQL = f"""
+with f as materialized ({FREQUENT_ITEMSETS_LOW_SUPPORT_SQL}),
+e as (select itemset, n, support, unnest(itemset) as consequent from f where len(itemset) > 1),
+r as (select *, list_filter(itemset, lambda x: x <> consequent) as antecedent from e)
+select r.antecedent, r.consequent, r.n, r.support, r.n / g.n as confidence, r.n / g.n / c.support as lift
+from r join f g on g.itemset = r.antecedent join f c on c.itemset = [r.consequent]
+"""
+
 ITEMSET_CANDIDATES_SON_SQL = f"""
 with {_attribute_items_sql()},
 {_SUBSETS_SQL},

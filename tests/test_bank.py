@@ -17,6 +17,7 @@ CASES = [
     ("contacts_by_job_routing", bank.CONTACTS_BY_JOB_ROUTING_SQL),
     ("job_share_within_age", bank.JOB_SHARE_WITHIN_AGE_SQL),
     ("bank_contacts_clean", bank.BANK_CONTACTS_CLEAN_SQL),
+    ("client_profiles", bank.CLIENT_PROFILES_SQL),
     ("balance_equal_width_bins", bank.BALANCE_EQUAL_WIDTH_BINS_SQL),
     ("category_frequency_index", bank.CATEGORY_FREQUENCY_INDEX_SQL),
 ]

@@ -84,11 +84,29 @@ def test_momentum_matches_numpy(spark, sf001, rows):
     assert np.allclose(got, w, rtol=1e-6, atol=1e-10)
 
 
-def test_sweeps_have_every_setting(spark, sf001):
-    ridge = digits.ridge_lambda_sweep(spark, sf001).collect()
-    assert {(r["lambda"], r.dataset) for r in ridge} == {
-        (lam, ds) for lam in (0.1, 0.001, 0.035) for ds in ("train", "test")
-    }
+def _confusion(predicted, actual):
+    """True positives, false positives, true negatives and false negatives."""
+    pairs = [(predicted, actual), (predicted, ~actual), (~predicted, ~actual), (~predicted, actual)]
+    return [int((a & b).sum()) for a, b in pairs]
+
+
+def test_ridge_counts_match_numpy(spark, sf001, rows):
+    _, x, y = rows["train"]
+    xb = np.hstack([np.ones((len(x), 1)), x])
+    sweep = {(r["lambda"], r.dataset): r for r in digits.ridge_lambda_sweep(spark, sf001).collect()}
+    single = {r.dataset: r for r in digits.ridge_digits_evaluate(spark, sf001).collect()}
+    assert len(sweep) == 6 and len(single) == 2
+    for lam in (0.1, 0.001, 0.035):
+        w = np.linalg.solve(xb.T @ xb + lam * np.eye(257), xb.T @ y)
+        for ds, (_, xs, ys) in rows.items():
+            want = _confusion(np.hstack([np.ones((len(xs), 1)), xs]) @ w <= 5, ys == 3.0)
+            tp, fp, tn, fn = want
+            for r in [sweep[lam, ds], *([single[ds]] if lam == 0.1 else [])]:
+                assert [r.tp, r.fp, r.tn, r.fn] == want
+                assert r.balanced_accuracy == pytest.approx((tp / (tp + fn) + tn / (tn + fp)) / 2)
+
+
+def test_momentum_sweep_has_every_setting(spark, sf001):
     mom = digits.momentum_sweep(spark, sf001).collect()
     assert len(mom) == 8
     for r in mom:

@@ -13,6 +13,7 @@ from tests.oracle import assert_same
 CASES = [
     ("grade_records_validation", grades.GRADE_RECORDS_VALIDATION_SQL),
     ("grade_report_sorted", grades.GRADE_REPORT_SORTED_SQL),
+    ("grade_quarantine_counts", grades.GRADE_QUARANTINE_COUNTS_SQL),
     ("students_by_campus", grades.STUDENTS_BY_CAMPUS_SQL),
     ("failures_by_campus_course", grades.FAILURES_BY_CAMPUS_COURSE_SQL),
     ("student_gpa", grades.STUDENT_GPA_SQL),

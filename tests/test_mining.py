@@ -13,6 +13,7 @@ from tests.oracle import assert_same
 CASES = [
     ("frequent_itemsets_son", mining.FREQUENT_ITEMSETS_SON_SQL),
     ("frequent_itemsets_low_support", mining.FREQUENT_ITEMSETS_LOW_SUPPORT_SQL),
+    ("attribute_association_rules", mining.ATTRIBUTE_ASSOCIATION_RULES_SQL),
     ("itemset_candidates_son", mining.ITEMSET_CANDIDATES_SON_SQL),
     ("bank_contact_itemsets", mining.BANK_CONTACT_ITEMSETS_SQL),
 ]
