@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SEGMENT_TOKENS = 1 << 20
+SEGMENT_TOKENS = 1 << 18
 RANK_BITS = 512
 SEGMENT_SCHEMA = (
     "part int, seq int, n_tokens long, doc_ids array<long>, lengths array<long>, "
@@ -78,7 +79,7 @@ class Encoder:
     """
 
     _RUN = re.compile(r"\s ")
-    MEMORY = 1 << 20
+    MEMORY = 1 << 18
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
@@ -103,9 +104,15 @@ class Encoder:
         return [b"".join(map(self._known.__getitem__, words)) if words else next(whole) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> Encoder:
+    """One encoder for all tasks of a worker: memory of discarded tokenizers is not given back."""
+    return Encoder(tokenizer_file)
+
+
 def _segments(tokenizer_file: str, end_id: int, segment_tokens: int) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seq = Encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, seq = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         encoded: list[bytes] = []
         end, size = np.array([end_id], "<u4").tobytes(), 0
