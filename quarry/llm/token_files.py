@@ -9,6 +9,7 @@ the next level is one lookup and a short count: no block is ever decoded to reac
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -80,17 +81,35 @@ class Encoder:
 
     _RUN = re.compile(r"\s ")
     MEMORY = 1 << 18
+    JOINED = 128
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._known: dict[str, bytes] = {}
+        # A token of a byte-level vocabulary is written with one character for each byte.
+        self._sizes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(self._tokenizer.get_vocab_size())])
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array("I", e.ids).tobytes()
 
+    def _joined_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words that begin with a space: many are encoded as one text, cut where each word's bytes end."""
+        groups = [words[i : i + self.JOINED] for i in range(0, len(words), self.JOINED)]
+        encoded = self._tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)
+        for group, e in zip(groups, encoded):
+            ids = np.array(e.ids, "<u4")
+            ends = np.cumsum(self._sizes[ids])
+            wanted = np.cumsum([len(w.encode()) for w in group])
+            last = np.searchsorted(ends, wanted)
+            if last[-1] < len(ends) and (ends[last] == wanted).all():
+                data, stops = ids.tobytes(), (4 * (last + 1)).tolist()
+                yield from (data[a:b] for a, b in zip([0, *stops], stops))
+            else:
+                yield from self._ids(group)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [None if self._RUN.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else None for t in texts]
@@ -98,8 +117,10 @@ class Encoder:
         if len(self._known) + len(new) > self.MEMORY:
             self._known.clear()
             new = {w for words in split if words for w in words}
-        listed = list(new)
-        self._known.update(zip(listed, self._ids(listed)))
+        joined = [w for w in new if w[:1] == " " and not w[-1].isspace()]
+        alone = list(new.difference(joined))
+        self._known.update(zip(joined, self._joined_ids(joined)))
+        self._known.update(zip(alone, self._ids(alone)))
         whole = self._ids([t for t, words in zip(texts, split) if words is None])
         return [b"".join(map(self._known.__getitem__, words)) if words else next(whole) for words in split]
 
@@ -107,6 +128,7 @@ class Encoder:
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> Encoder:
     """One encoder for all tasks of a worker: memory of discarded tokenizers is not given back."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return Encoder(tokenizer_file)
 
 
