@@ -29,8 +29,9 @@ CONTEXTS = 1 << 15
 SWEEPS = 3
 DISCOUNT = 0.8
 STRENGTH = 1.0
-#: Customers of a dish up to here are seated one by one; later ones by the expected gap to the next table.
+#: Customers of a dish up to here are seated one by one; later ones in groups of a fixed share of those seated.
 ONE_BY_ONE = 64
+GROUP = 1 / 16
 _U = np.uint64
 END = _U(0x5851F42D4C957F2D)
 
@@ -64,9 +65,15 @@ def seat(count: np.ndarray, open_: np.ndarray, rng: np.random.Generator) -> np.n
             break
         a = weight[:live]
         tables[:live] += rng.random(live) * (a + n - DISCOUNT * tables[:live]) < a
-    live = np.searchsorted(-c, -ONE_BY_ONE, "left")
-    if live:
-        tables[:live] += rng.poisson(weight[:live] * np.log(c[:live] / ONE_BY_ONE))
+    n = ONE_BY_ONE
+    while live := np.searchsorted(-c, -n, "left"):
+        step = int(n * GROUP)
+        group = np.minimum(c[:live] - n, step).astype(np.int64)
+        # The chance of the group's middle customer, with the tables expected by then.
+        a, t, half = weight[:live], tables[:live], np.maximum(group - 1, 0) / 2
+        chance = a / (a + n - DISCOUNT * t)
+        tables[:live] += rng.binomial(group, a / (a + n + half - DISCOUNT * (t + chance * half)))
+        n += step
     out = np.empty(len(c))
     out[order] = np.minimum(tables, c)
     return out

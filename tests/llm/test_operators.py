@@ -231,6 +231,17 @@ def test_language_model_predictions_sum_to_one(spark):
     assert sum(10 ** s for i, s in score.items() if i < 131) < 1
 
 
+@pytest.mark.parametrize("open_", [1.0, 500.0, 2000.0])
+def test_seating_many_customers_follows_the_rule(open_):
+    """Customers of frequent dishes take as many tables as when each is seated alone."""
+    customers, rng = 10_000, np.random.default_rng(1)
+    plain = np.ones(400)
+    for n in range(1, customers):
+        plain += rng.random(400) * (open_ + n - language_model.DISCOUNT * plain) < open_
+    found = language_model.seat(np.full(400, float(customers)), np.full(400, open_), rng)
+    assert found.mean() == pytest.approx(plain.mean(), rel=0.03)
+
+
 def test_quality_votes(spark, empty):
     texts = [(i, _text(i) if i % 2 else _text(i).upper()) for i in range(200)]
     table = spark.createDataFrame([*texts, (900, None), (901, "")], "doc_id long, text string")
