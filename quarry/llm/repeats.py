@@ -2,7 +2,9 @@
 
 Two equal strings of ``LENGTH`` bytes have the same anchor, the smallest hash of the short grams in
 them.  Anchors that only one text has rule out most of the corpus; the stretches around the
-others are dealt to tasks by anchor, equal stretches counting once.  A task cuts its stretches
+others are dealt to tasks by anchor, equal stretches counting once.  Where one anchor has too many
+distinct stretches for a task, as a passage does that many documents go on from in their own words,
+they are cut again by their anchors under another hash, until each group fits.  A task cuts its stretches
 into shards, builds the transform of each, and merges them by interleave refinement: after round
 t all suffixes are in order of their first 2t bytes, by one stable distribution of the transform's
 symbols.  The block borders that each round adds are the common prefixes; blocks left at
@@ -26,18 +28,24 @@ GRAM = 16
 #: Size of the table of repeated anchors that every task holds; a fuller table costs time, not results.
 TABLE_BITS = 27
 TASK_BYTES = 6 << 20
+#: Distinct stretches of one anchor beyond this many bytes are cut again.
+GROUP_BYTES = 3 << 20
 SHARD = 1 << 16
 _END = 255
 _U = np.uint64
+_STRETCHES = "anchor long, doc_id long, text_key long, start long, stretch binary"
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of windows with one anchor: ``anchor, start, end``; windows never cross texts."""
+def anchors(data: np.ndarray, offsets: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of windows with one anchor: ``anchor, start, end``; windows never cross texts.
+
+    Each ``seed`` is another hash of the grams.
+    """
     n = len(data) - LENGTH + 1
     if n <= 0:
         return np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0, np.int64)
     base = 0x9E3779B97F4A7C15
-    gram = np.zeros(len(data) - GRAM + 1, _U)
+    gram = np.full(len(data) - GRAM + 1, seed, _U)
     for i in range(0, GRAM, 8):
         packed = np.lib.stride_tricks.sliding_window_view(data, 8)[i : i + len(gram)]
         gram = mix(gram + np.ascontiguousarray(packed).view("<u8")[:, 0] * _U(base))
@@ -112,6 +120,70 @@ def _stretches(table) -> Callable:
     return run
 
 
+def _cut_again(seed: int) -> Callable:
+    """Stretches cut where their anchor under ``seed`` changes, and named by both anchors.
+
+    What repeats itself has one anchor throughout, so it is also cut after every ``LENGTH`` windows; its
+    pieces are equal.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            strings = batch.column("stretch").to_pylist()
+            whole, offsets = b"".join(strings), np.cumsum([0, *map(len, strings)])
+            anchor, start, end = anchors(np.frombuffer(whole, np.uint8), offsets, seed)
+            pieces = (end - start) // LENGTH
+            piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            anchor, start, end = (np.repeat(x, pieces) for x in (anchor, start, end))
+            start = start + piece * LENGTH
+            end = np.minimum(end, start + 2 * LENGTH - 1)
+            text = np.searchsorted(offsets, start, "right") - 1
+            both = mix(mix(batch.column("anchor").to_numpy()[text].view(_U)) + anchor)
+            rows = pa.array(text)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(both.view(np.int64)),
+                    batch.column("doc_id").take(rows),
+                    batch.column("text_key").take(rows),
+                    pa.array(batch.column("start").to_numpy()[text] + start - offsets[text]),
+                    pa.array([whole[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary()),
+                ],
+                ["anchor", "doc_id", "text_key", "start", "stretch"],
+            )
+
+    return run
+
+
+def _keyed(stretches: DataFrame) -> DataFrame:
+    order = F.coalesce("doc_id", F.lit((1 << 63) - 1))
+    return stretches.withColumn("key", F.xxhash64("stretch")).withColumn("order", order).checkpoint()
+
+
+def _distinct(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy("anchor", "key", "stretch").agg(F.min("order").alias("first"))
+
+
+def fit_groups(stretches: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
+    """Cut stretches until the distinct ones of each anchor have at most ``group_bytes``; also their total.
+
+    Equal strings of ``LENGTH`` bytes have equal anchors under every hash, so they stay in one group.
+    """
+    done, total, seed = None, 0, 0
+    while True:
+        sizes = _distinct(stretches).groupBy("anchor").agg(F.sum(F.length("stretch") + 1).alias("n"))
+        large = F.col("n") > group_bytes
+        fitting, again = sizes.agg(F.coalesce(F.sum(F.when(~large, F.col("n"))), F.lit(0)), F.collect_list(F.when(large, F.col("anchor")))).first()
+        total += fitting
+        rest = stretches.filter(~F.col("anchor").isin(again)) if again else stretches
+        done = rest if done is None else done.unionAll(rest)
+        if not again:
+            return done, total
+        seed += 1
+        stretches = _keyed(stretches.filter(F.col("anchor").isin(again)).drop("key", "order").mapInArrow(_cut_again(seed), _STRETCHES))
+
+
 def shard_transform(text: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order of all rotations of a shard's strings, their preceding symbols, and where each moves.
 
@@ -205,11 +277,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
     table[found["word"].to_numpy()] = found["bits"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(table.view(_U))
-    stretches = keyed.mapInArrow(_stretches(shared), "anchor long, doc_id long, text_key long, start long, stretch binary")
-    order = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-    stretches = stretches.withColumn("key", F.xxhash64("stretch")).withColumn("order", order).checkpoint()
-    each = stretches.groupBy("anchor", "key", "stretch").agg(F.min("order").alias("first"))
-    volume = each.agg(F.coalesce(F.sum(F.length("stretch") + 1), F.lit(0))).first()[0]
+    stretches, volume = fit_groups(_keyed(keyed.mapInArrow(_stretches(shared), _STRETCHES)), GROUP_BYTES)
+    each = _distinct(stretches)
     runs = each.repartition(volume // TASK_BYTES + 8, "anchor").select("key", "first", "stretch").mapInArrow(_earlier, "key long, from long, to long")
     first = each.select("key", "first")
     held = stretches.select("doc_id", "text_key", "start", "order", "key", F.length("stretch").alias("_n")).join(first, "key")

@@ -191,8 +191,7 @@ def test_token_files(spark, docs, rows, empty, scratch_dir):
     assert token_files.read_documents(spark, f"{scratch_dir}/b").count() == 0
 
 
-def test_repeats(docs, rows, empty):
-    found = Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect())
+def _without_repeats(rows: list[tuple]) -> Counter:
     want, first = Counter(), {}
     order = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0))
     for doc_id, text, *_ in order:
@@ -202,10 +201,39 @@ def test_repeats(docs, rows, empty):
             if first.setdefault(data[i : i + 50], doc_id) != doc_id:
                 mask[i : i + 50] = True
         want[(doc_id, int(mask.sum()), bytes(np.frombuffer(data, np.uint8)[~mask]))] += 1
-    assert found == want
+    return want
+
+
+def test_repeats(docs, rows, empty):
+    found = Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect())
+    assert found == _without_repeats(rows)
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_after_a_common_passage(spark, monkeypatch):
+    """A passage that each document goes on from in its own words does not fill one task."""
+    from pyspark.sql import functions as F
+
+    # Made-up texts: a shared line between own words, and long runs of one letter.
+    line = _text(7, 14)
+    rows = [(i, f"{_text(i + 100, 12)} {line} {_text(i + 5000, 12)}") for i in range(800)]
+    rows += [(900 + i, "z" * (9000 + i)) for i in range(3)]
+    limit, groups, fit = 8000, [], repeats.fit_groups
+
+    def spy(stretches, _):
+        fitted, total = fit(stretches, limit)
+        for each in (stretches, fitted):
+            sizes = each.select("anchor", "stretch").distinct().groupBy("anchor").agg(F.sum(F.length("stretch") + 1).alias("n"))
+            groups.append(sizes.agg(F.max("n")).first()[0])
+        return fitted, total
+
+    monkeypatch.setattr(repeats, "fit_groups", spy)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(table).collect())
+    assert found == _without_repeats(rows)
+    assert groups[0] > limit >= groups[1]
+
+
 def test_language_model(spark, docs, empty):
     from pyspark.sql import functions as F
 
