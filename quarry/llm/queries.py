@@ -22,6 +22,7 @@ from quarry.llm import (
     quality_votes,
     repeats,
     token_files,
+    vector_links,
 )
 from quarry.session import shared_dir
 
@@ -105,3 +106,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = language_id.identify(docs, language_id.fit(docs.filter(~_fold(4))))
     return found.select("doc_id", _fold(4).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.95 and more, and the component of each vector."""
+    return vector_links.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
