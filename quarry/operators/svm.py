@@ -1,266 +1,197 @@
-"""Linear soft-margin SVM: primal solver, dual objective and weights from multipliers.
-
-The fit minimises ``|w|^2 / 2 + C * sum max(0, 1 - y (w.x + b))`` over all rows.
-It runs damped Newton steps on a quadratically smoothed hinge whose smoothing width
-shrinks geometrically (continuation), warm-starting each level from the last.
-Every Newton iteration is **one** pass over the cached rows: each partition computes,
-with NumPy on Arrow batches, the objective, gradient and Hessian at several trial
-step lengths and for every bound C at once, and Spark sums those partials.  Only
-(settings x trials x 13) numbers reach the driver, however many rows there are.
+"""Linear soft-margin SVM for vectors of any length: exact fit, multipliers, dual objective, weights.
+
+The fit minimises ``|w|^2 / 2 + C * sum max(0, 1 - y (w.x + b))`` over all rows by the method of
+multipliers.  A round finds, by Newton steps, the line for which the multipliers ``a`` and their updates
+``clip(a + s (1 - y (w.x + b)), 0, C)`` fit together, and takes the updates over, with a larger s each time.
+About seven rounds reach the optimum and each row's multiplier.
+
+The multipliers follow from the lines of the rounds before.  So a pass works them out again from these few
+lines, and nothing is stored with the rows.  Every pass returns sums of the model's size and serves all bounds C at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Generator, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_TRIALS = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 0.001])
-_N_STATS = 10  # smoothed loss, 3 gradient sums, 6 Hessian sums
-
-
-def _partial_stats(batches, thetas: np.ndarray, dirs: np.ndarray, delta: float):
-    """Per partition: smoothed-hinge sums at theta + t * dir for every setting and trial."""
-    n_set = thetas.shape[0]
-    acc = np.zeros((n_set, len(_TRIALS), _N_STATS))
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        x1 = batch.column("x1").to_numpy(zero_copy_only=False)
-        x2 = batch.column("x2").to_numpy(zero_copy_only=False)
-        y = batch.column("y").to_numpy(zero_copy_only=False)
-        xt = np.stack([x1, x2, np.ones_like(x1)], axis=1)  # rows [x1, x2, 1]
-        pairs = [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)]
-        for s in range(n_set):
-            for k, t in enumerate(_TRIALS):
-                th = thetas[s] + t * dirs[s]
-                z = 1.0 - y * (xt @ th)
-                quad = (z > 0) & (z < delta)
-                lin = z >= delta
-                loss = np.sum(z[quad] ** 2) / (2 * delta) + np.sum(z[lin] - delta / 2)
-                hp = np.where(lin, 1.0, np.where(quad, z / delta, 0.0))
-                grad = -(hp * y) @ xt
-                hq = quad / delta
-                hess = [np.sum(hq * xt[:, i] * xt[:, j]) for i, j in pairs]
-                acc[s, k] = [loss, *grad, *hess]
-    rows = [
-        (s, k, j, float(acc[s, k, j]))
-        for s in range(n_set)
-        for k in range(len(_TRIALS))
-        for j in range(_N_STATS)
-    ]
-    if rows:
-        s, k, j, v = zip(*rows)
-        yield pa.RecordBatch.from_pydict(
-            {"s": pa.array(s, pa.int32()), "k": pa.array(k, pa.int32()), "j": pa.array(j, pa.int32()),
-             "v": pa.array(v, pa.float64())}
-        )
-
-
-def _stats(points: DataFrame, thetas, dirs, delta) -> np.ndarray:
-    schema = T.StructType(
-        [T.StructField("s", T.IntegerType()), T.StructField("k", T.IntegerType()),
-         T.StructField("j", T.IntegerType()), T.StructField("v", T.DoubleType())]
-    )
-    th, dr = np.asarray(thetas, float), np.asarray(dirs, float)
-    part = points.mapInArrow(lambda it: _partial_stats(it, th, dr, delta), schema)
-    out = np.zeros((th.shape[0], len(_TRIALS), _N_STATS))
-    for r in part.groupBy("s", "k", "j").agg(F.sum("v").alias("v")).collect():
-        out[r["s"], r["k"], r["j"]] = r["v"]
-    return out
-
-
-def _objective(theta, c, stats_row):
-    return 0.5 * (theta[0] ** 2 + theta[1] ** 2) + c * stats_row[0]
-
-
-def _grad_hess(theta, c, st):
-    g = np.array([theta[0], theta[1], 0.0]) + c * st[1:4]
-    h00, h01, h02, h11, h12, h22 = st[4:10]
-    hs = np.array([[h00, h01, h02], [h01, h11, h12], [h02, h12, h22]])
-    return g, np.diag([1.0, 1.0, 0.0]) + c * hs
-
-
-def fit_linear_svm(
-    points: DataFrame,
-    bounds: Sequence[float],
-    x1: str = "x1",
-    x2: str = "x2",
-    label: str = "label",
-    delta_start: float = 10.0,
-    delta_end: float = 1.0,
-    shrink: float = 0.1,
-    max_newton: int = 5,
-    band: float = 0.1,
-    max_band_rows: int = 200_000,
-) -> dict[float, np.ndarray]:
-    """``{C: array([w1, w2, b])}`` for every positive bound; labels must be +1 / -1.
-
-    The smoothed solve gets close; an exact finish then fixes every row whose margin
-    is clearly below 1 (multiplier C, summed on Spark) or clearly above 1 (multiplier
-    0), solves the small problem of the rows in the margin band exactly by SMO on
-    the driver, and checks the optimality conditions of all rows in one more pass,
-    widening the band until they hold.  A fit that cannot be proved optimal, or whose
-    band has over ``max_band_rows`` rows, fails with ``RuntimeError``.  A non-positive bound is refused with
-    ``ValueError``.
-    """
-    cs = [float(c) for c in bounds]
-    if any(c <= 0 for c in cs):
-        raise ValueError("the bound C must be positive")
-    data = points.select(
-        F.col(x1).cast("double").alias("x1"), F.col(x2).cast("double").alias("x2"),
-        F.col(label).cast("double").alias("y"),
-    ).persist()
-    try:
-        thetas = np.zeros((len(cs), 3))
-        dirs = np.zeros((len(cs), 3))
-        delta = delta_start
-        # statistics at the current point (trial 1.0 with a zero direction)
-        st = _stats(data, thetas, dirs, delta)[:, 0, :]
-        while True:
-            for _ in range(max_newton):
-                new_dirs = np.zeros_like(thetas)
-                done = True
-                for s, c in enumerate(cs):
-                    g, h = _grad_hess(thetas[s], c, st[s])
-                    if np.linalg.norm(g) <= 1e-13 * max(1.0, c * np.trace(h)):
-                        continue
-                    done = False
-                    lam = 1e-9 * max(1.0, np.trace(h))
-                    d = -np.linalg.solve(h + lam * np.eye(3), g)
-                    radius = 10.0 * (1.0 + np.linalg.norm(thetas[s]))
-                    norm = np.linalg.norm(d)
-                    new_dirs[s] = d if norm <= radius else d * (radius / norm)
-                if done:
-                    break
-                trial = _stats(data, thetas, new_dirs, delta)
-                moved = False
-                for s, c in enumerate(cs):
-                    if not new_dirs[s].any():
-                        continue
-                    f0 = _objective(thetas[s], c, st[s])
-                    g, _ = _grad_hess(thetas[s], c, st[s])
-                    slope = g @ new_dirs[s]
-                    best = None
-                    for k, t in enumerate(_TRIALS):
-                        cand = thetas[s] + t * new_dirs[s]
-                        if _objective(cand, c, trial[s, k]) <= f0 + 1e-4 * t * slope:
-                            best = k
-                            break
-                    if best is None:
-                        continue
-                    step = _TRIALS[best] * new_dirs[s]
-                    if np.max(np.abs(step)) > 1e-13 * max(1.0, np.max(np.abs(thetas[s]))):
-                        moved = True
-                    thetas[s] = thetas[s] + step
-                    st[s] = trial[s, best]
-                if not moved:
-                    break
-            if delta <= delta_end:
-                break
-            delta = max(delta * shrink, delta_end)
-            st = _stats(data, thetas, np.zeros_like(thetas), delta)[:, 0, :]
-        return {c: _exact_finish(data, thetas[s], c, band, max_band_rows) for s, c in enumerate(cs)}
-    finally:
-        data.unpersist()
 
+from quarry.functions.vectors import dot, literal_vector
+from quarry.operators.blocks import Block, Blocks, packed
 
-def _margin(theta) -> Column:
-    return F.col("y") * (
-        F.lit(float(theta[0])) * F.col("x1") + F.lit(float(theta[1])) * F.col("x2") + F.lit(float(theta[2]))
-    )
+#: Step lengths tried in one pass.
+STEPS = 3.0 ** -np.arange(20)
+#: Up to this many features, Newton steps are solved from the full matrix; beyond, by conjugate gradients.
+DENSE = 2000
+#: Margins are settled when no multiplier asks for a change of more than this.
+SETTLED = 1e-7
+ROUNDS, NEWTON, GRADIENTS = 30, 50, 60
 
 
-def _exact_finish(data: DataFrame, theta: np.ndarray, c: float, eps: float, max_rows: int) -> np.ndarray:
-    """Exact optimum near ``theta``; the band around ``theta``'s margin widens until the
-    conditions of every row hold.  Fails if the band grows past ``max_rows`` or no optimum is found."""
-    theta = np.asarray(theta, dtype=np.float64)
-    m = _margin(theta)
-    for _ in range(10):
-        low, high = m < F.lit(1.0 - eps), m > F.lit(1.0 + eps)
-        fixed = data.agg(
-            F.sum(F.when(low, F.col("y") * F.col("x1")).otherwise(0.0)).alias("a"),
-            F.sum(F.when(low, F.col("y") * F.col("x2")).otherwise(0.0)).alias("b"),
-            F.sum(F.when(low, F.col("y")).otherwise(0.0)).alias("s"),
-        ).first()
-        rows = data.where(~low & ~high).select("x1", "x2", "y").limit(max_rows + 1).collect()
-        if len(rows) > max_rows:
-            raise RuntimeError(f"more than {max_rows} rows lie near the margin for bound {c}; raise max_band_rows")
-        xb = np.array([[r[0], r[1]] for r in rows], dtype=np.float64).reshape(-1, 2)
-        yb = np.array([r[2] for r in rows], dtype=np.float64)
-        solved = _smo_band(xb, yb, c, c * np.array([fixed["a"], fixed["b"]]), -c * fixed["s"])
-        if solved is not None:
-            m_new = _margin(solved)
-            bad = data.agg(
-                F.count_if(low & (m_new > F.lit(1.0 + 1e-9))).alias("l"),
-                F.count_if(high & (m_new < F.lit(1.0 - 1e-9))).alias("h"),
-            ).first()
-            if bad["l"] == 0 and bad["h"] == 0:
-                return np.asarray(solved)
-        eps *= 2
-    raise RuntimeError(f"no optimum found for bound {c}")
-
-
-def _smo_band(x: np.ndarray, y: np.ndarray, c: float, w0: np.ndarray, target: float, tol: float = 1e-12):
-    """Exact dual solve on the band rows: 0 <= a <= C, sum a y = target, w = w0 + sum a y x.
-
-    Returns ``(w1, w2, b)`` or None when the band cannot meet the equality constraint.
+@dataclass(frozen=True)
+class Ask:
+    """What a fit wants to know of all rows: sums at ``line + step`` and losses at shorter steps.
+
+    With ``turn``, only the product of the second derivatives at ``line`` with it.
     """
-    n = len(y)
-    a = np.zeros(n)
-    rest = target
-    for i in range(n):  # greedy feasible start
-        if rest > 0 and y[i] > 0 or rest < 0 and y[i] < 0:
-            step = min(c, abs(rest))
-            a[i] = step
-            rest -= step * y[i]
-    if abs(rest) > 1e-9 * max(1.0, abs(target)):
-        return None
-    w = w0 + (a * y) @ x if n else w0.copy()
-    kdiag = np.einsum("ij,ij->i", x, x)
-    for _ in range(200 * max(n, 1) + 1000):
-        if n == 0:
-            break
-        v = y - x @ w
-        up = ((y > 0) & (a < c)) | ((y < 0) & (a > 0))
-        lo = ((y > 0) & (a > 0)) | ((y < 0) & (a < c))
-        if not up.any() or not lo.any():
+
+    c: float
+    s: float
+    path: tuple
+    line: np.ndarray
+    step: np.ndarray
+    turn: np.ndarray | None = None
+
+
+@dataclass(frozen=True)
+class Fit:
+    """The optimum: ``line`` is the weights and then the bias; ``path`` has each round's line and s."""
+
+    c: float
+    line: np.ndarray
+    objective: float
+    path: tuple = field(repr=False)
+
+
+def _update(a, margin, s: float, c: float):
+    return np.clip(a + s * (1 - margin), 0, c)
+
+
+def _sums(rows: np.ndarray, ask: Ask, dense: bool) -> np.ndarray:
+    """Sums of one block; its rows are ``y (x, 1)``."""
+    a = np.zeros(len(rows))
+    for line, s in ask.path:
+        a = _update(a, rows @ line, s, ask.c)
+    margin = rows @ ask.line
+    if ask.turn is not None:
+        raw = a + ask.s * (1 - margin)
+        free = rows[(raw > 0) & (raw < ask.c)]
+        return ask.s * (free.T @ (free @ ask.turn))
+    change = rows @ ask.step
+    losses = []
+    for t in STEPS:
+        slack = 1 - margin - t * change
+        new = np.clip(a + ask.s * slack, 0, ask.c)
+        losses.append((new * slack - (new - a) ** 2 / (2 * ask.s)).sum())
+    slack = 1 - margin - change
+    raw = a + ask.s * slack
+    new = np.clip(raw, 0, ask.c)
+    free = rows[(raw > 0) & (raw < ask.c)]
+    second = ask.s * (free.T @ free).ravel() if dense else []
+    open_ = (np.abs(new - a) > SETTLED * ask.s).sum()
+    return np.concatenate([losses, [np.maximum(slack, 0).sum(), new.sum(), open_, len(rows)], -(new @ rows), second])
+
+
+def _minimise(c: float, width: int, dense: bool) -> Generator[Ask, np.ndarray, Fit]:
+    """Find the optimum for one bound, asking for sums over all rows."""
+    penalty = np.append(np.ones(width), 0.0)
+    n_loss, still = len(STEPS), np.zeros(width + 1)
+    line, path, s = still, (), c / 10
+    for number in range(ROUNDS):
+        now = yield Ask(c, s, path, line, still)
+        for _ in range(NEWTON):
+            n = now[n_loss + 3]
+            slope = penalty * line + now[n_loss + 4 : n_loss + 5 + width]
+            # The first rounds need no precise line.
+            if np.abs(slope).max() <= max(1e-12, 1e-2 * 1e-3**number) * c * n + 1e-10 * c:
+                break
+            small = 1e-10 * (1 + s * n)
+            if dense:
+                step = -np.linalg.solve(np.diag(penalty + small) + now[n_loss + 5 + width :].reshape(width + 1, -1), slope)
+            else:
+                step = yield from _conjugate(Ask(c, s, path, line, still), penalty + small, slope)
+            step *= min(1, 10 * (1 + np.linalg.norm(line)) / np.linalg.norm(step))
+            new = yield Ask(c, s, path, line, step)
+            value = 0.5 * penalty @ line**2 + now[0]
+            tried = [0.5 * penalty @ (line + t * step) ** 2 for t in STEPS] + new[:n_loss]
+            if min(tried) > value + 1e-13 * abs(value):
+                break
+            # The full step is taken if it is good enough, as it needs no further pass.
+            t = 1.0 if tried[0] <= value + 0.1 * (slope @ step) + 1e-13 * abs(value) else STEPS[np.argmin(tried)]
+            line = line + t * step
+            now = new if t == 1 else (yield Ask(c, s, path, line, still))
+        path = (*path, (line, s))
+        hinge, multipliers, open_ = now[n_loss : n_loss + 3]
+        primal = 0.5 * penalty @ line**2 + c * hinge
+        dual = multipliers - 0.5 * (now[n_loss + 4 : n_loss + 4 + width] ** 2).sum()
+        if not open_ and primal - dual <= 1e-9 * primal + 1e-12 * c * n:
             break
-        iu, il = np.where(up)[0], np.where(lo)[0]
-        i, j = iu[np.argmax(v[iu])], il[np.argmin(v[il])]
-        gap = v[i] - v[j]
-        if gap < tol:
+        s = min(10 * s, 1e4 * c)
+    if primal - dual > 1e-6 * primal + 1e-9 * c * n:
+        raise RuntimeError(f"no optimum found for bound {c}: the objective lies between {dual} and {primal}")
+    return Fit(c, line, float(primal), path)
+
+
+def _conjugate(ask: Ask, ridge: np.ndarray, slope: np.ndarray) -> Generator[Ask, np.ndarray, np.ndarray]:
+    """Newton step by conjugate gradients, one pass over the rows for each."""
+    step, left = np.zeros_like(slope), -slope
+    turn, size = left, left @ left
+    for _ in range(GRADIENTS):
+        image = ridge * turn + (yield replace(ask, turn=turn))
+        step = step + size / (turn @ image) * turn
+        left = left - size / (turn @ image) * image
+        size, before = left @ left, size
+        if size <= 1e-12 * (slope @ slope):
             break
-        quad = max(kdiag[i] + kdiag[j] - 2 * x[i] @ x[j], 1e-15)
-        t = gap / quad
-        t = min(t, c - a[i] if y[i] > 0 else a[i], a[j] if y[j] > 0 else c - a[j])
-        a[i] += y[i] * t
-        a[j] -= y[j] * t
-        w = w + t * (x[i] - x[j])
-    else:
-        return None
-    if n == 0:
-        return None
-    v = y - x @ w
-    free = (a > 1e-12 * c) & (a < c * (1 - 1e-12))
-    if free.any():
-        b = float(np.mean(v[free]))
-    else:
-        up = ((y > 0) & (a < c)) | ((y < 0) & (a > 0))
-        lo = ((y > 0) & (a > 0)) | ((y < 0) & (a < c))
-        lb = v[up].max() if up.any() else v[lo].min()
-        ub = v[lo].min() if lo.any() else v[up].max()
-        b = float((lb + ub) / 2)
-    return (float(w[0]), float(w[1]), b)
-
-
-def svm_score(x1: str, x2: str, theta) -> Column:
-    """``w1 x1 + w2 x2 + b`` for a fitted line."""
-    return F.lit(float(theta[0])) * F.col(x1) + F.lit(float(theta[1])) * F.col(x2) + F.lit(float(theta[2]))
+        turn = left + size / before * turn
+    return step
+
+
+def fit_linear_svm(rows: DataFrame, features: Column, label: Column, bounds: Sequence[float], dense: int = DENSE) -> dict[float, Fit]:
+    """The optimum for every bound C; ``features`` is an array of numbers, ``label`` is +1 or -1.
+
+    Rows with a NULL label or a NULL among their features take no part; all others must have
+    equally many features.  A bound that isn't positive is refused with ``ValueError``.
+    """
+    if any(c <= 0 for c in bounds):
+        raise ValueError("the bound C must be positive")
+    whole = label.isNotNull() & features.isNotNull() & ~F.exists(features, lambda x: x.isNull())
+    signed = F.transform(F.array_append(features.cast("array<double>"), F.lit(1.0)), lambda x: x * label)
+    with packed(rows.filter(whole), rows=signed) as blocks:
+        first = rows.filter(whole).select(F.size(features)).first()
+        width = first[0] if first else 0
+        is_dense = width <= dense
+        solvers = {float(c): _minimise(float(c), width, is_dense) for c in dict.fromkeys(bounds)}
+        asks, fits = {c: next(solver) for c, solver in solvers.items()}, {}
+        while asks:
+            sums = _pass(blocks, list(asks.values()), is_dense)
+            for c, found in zip(list(asks), sums):
+                try:
+                    asks[c] = solvers[c].send(found)
+                except StopIteration as end:
+                    fits[c] = end.value
+                    del asks[c]
+        return {c: fits[c] for c in solvers}
+
+
+def _pass(blocks: Blocks, asks: list[Ask], dense: bool) -> list[np.ndarray]:
+    """Answers to all questions from one pass over the rows."""
+
+    def part(block: Block) -> np.ndarray:
+        return np.concatenate([_sums(block["rows"], ask, dense) for ask in asks])
+
+    sizes = []
+    for ask in asks:
+        k = len(ask.line)
+        sizes.append(k if ask.turn is not None else len(STEPS) + 4 + k + (k * k if dense else 0))
+    found = blocks.total(part)
+    return np.split(np.broadcast_to(found, (sum(sizes),)), np.cumsum(sizes)[:-1])
+
+
+def svm_score(features: Column, line: np.ndarray) -> Column:
+    """``w.x + b`` for a fitted line."""
+    return dot(features, literal_vector(line[:-1])) + F.lit(float(line[-1]))
+
+
+def multiplier(features: Column, label: Column, fit: Fit) -> Column:
+    """Each row's multiplier in the optimum, worked out from the lines of the fit's rounds."""
+    a = F.lit(0.0)
+    for line, s in fit.path:
+        raw = a + F.lit(float(s)) * (1 - label * svm_score(features, line))
+        a = F.greatest(F.lit(0.0), F.least(F.lit(fit.c), raw))
+    return a
 
 
 def dual_objective(df: DataFrame, alpha: str, x1: str, x2: str, label: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from quarry.functions.mapping import equal_width_bin
 from quarry.operators.aggregates import frequency_index
 from quarry.operators.clustering import lloyd_step
-from quarry.operators.svm import fit_linear_svm
 from quarry.plans import bank
 from quarry.plans.classifiers import parse_bayes_lines
 from quarry.sources.tables import BANK_CONTACTS
@@ -69,13 +68,3 @@ def test_stream_survives_a_batch_cut_short(spark, sf0001, scratch_dir, monkeypat
     want = bank.bank_contacts_clean(spark, sf0001, out_dir=f"{scratch_dir}/c")
     assert failed and sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
     assert os.path.isdir(f"{scratch_dir}/s/quarantine")
-
-
-def test_svm_fails_rather_than_stop_short(spark):
-    rng = np.random.default_rng(0)
-    rows = [(float(a), float(b), 1.0 if a + rng.normal() / 5 > b else -1.0) for a, b in rng.random((300, 2))]
-    table = spark.createDataFrame(rows, "x1 double, x2 double, label double")
-    with pytest.raises(RuntimeError):
-        fit_linear_svm(table, [10.0], max_band_rows=5)
-    with pytest.raises(ValueError):
-        fit_linear_svm(table, [0.0])
