@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +39,12 @@ def gray_level(red: Column, green: Column, blue: Column) -> Column:
     return F.floor((scaled + F.lit(5000)) / F.lit(10000)).cast("double")
 
 
-def _gray_matrix(buf: bytes, h: int, w: int, ch: int) -> np.ndarray:
+def _with_pixels(frames: DataFrame) -> DataFrame:
+    """Images of at least one pixel; the others have no cells."""
+    return frames.where("height > 0 and width > 0")
+
+
+def gray_matrix(buf: bytes, h: int, w: int, ch: int) -> np.ndarray:
     px = np.frombuffer(buf, dtype=np.uint8).reshape(h, w, ch).astype(np.int64)
     if ch == 1:
         return px[:, :, 0].astype(np.float64)
@@ -115,7 +120,7 @@ def block_anchors(seed: int, rows: int = 20, per_row: int = 20) -> Column:
 
 def mask_cells(frames: DataFrame, seed: int, block_size: int = 5, rows: int = 20, per_row: int = 20) -> DataFrame:
     """Distinct cells covered by the seeded blocks: rows a..a+size, columns b..b+size, clipped."""
-    anchors = frames.select("image_id", "height", "width", F.explode(block_anchors(seed, rows, per_row)).alias("_a"))
+    anchors = _with_pixels(frames).select("image_id", "height", "width", F.explode(block_anchors(seed, rows, per_row)).alias("_a"))
     cells = anchors.select(
         "image_id",
         F.explode(F.sequence(F.col("_a.a"), F.least(F.col("_a.a") + block_size, F.col("height") - 1))).alias("r"),
@@ -154,13 +159,13 @@ def _low_rank(batches, rank: int):
     for batch in batches:
         d = batch.to_pydict()
         for iid, h, w, ch, buf in zip(d["image_id"], d["height"], d["width"], d["n_channels"], d["data"]):
-            x = _gray_matrix(buf, h, w, ch)
+            x = gray_matrix(buf, h, w, ch)
             yield _cells_batch(iid, x, rank_k_approx(x, rank), np.zeros(x.shape, dtype=bool))
 
 
 def low_rank_images(frames: DataFrame, rank: int = 10) -> DataFrame:
     """Best rank-``rank`` approximation of each image's gray matrix (no centring), per pixel."""
-    src = frames.select("image_id", "height", "width", "n_channels", "data")
+    src = _with_pixels(frames).select("image_id", "height", "width", "n_channels", "data")
     return src.mapInArrow(lambda it: _low_rank(it, rank), CELL_SCHEMA).drop("was_missing")
 
 
@@ -170,7 +175,7 @@ def _impute(batches, block_size: int, rank: int, iterations: int, fill: float):
         for iid, h, w, ch, buf, anchors in zip(
             d["image_id"], d["height"], d["width"], d["n_channels"], d["data"], d["_anchors"]
         ):
-            x = _gray_matrix(buf, h, w, ch)
+            x = gray_matrix(buf, h, w, ch)
             missing = np.zeros((h, w), dtype=bool)
             for a in anchors:
                 missing[a["a"] : min(a["a"] + block_size, h - 1) + 1, a["b"] : min(a["b"] + block_size, w - 1) + 1] = True
@@ -194,7 +199,46 @@ def impute_images(
     Returns ``image_id, r, c, value, was_missing, gray`` where ``gray`` is the original level.
     The mask is the same as :func:`mask_cells` for the same seed.
     """
-    src = frames.select(
+    src = _with_pixels(frames).select(
         "image_id", "height", "width", "n_channels", "data", block_anchors(seed, rows, per_row).alias("_anchors")
     )
     return src.mapInArrow(lambda it: _impute(it, block_size, rank, iterations, fill), CELL_SCHEMA)
+
+
+def _repair(batches, hole: float, rank: int, iterations: int):
+    for batch in batches:
+        d = batch.to_pydict()
+        for iid, h, w, ch, buf in zip(d["image_id"], d["height"], d["width"], d["n_channels"], d["data"]):
+            x = gray_matrix(buf, h, w, ch)
+            missing = x == hole
+            value = np.full(x.shape, np.nan) if missing.all() else svd_impute(x, missing, rank, iterations, x[~missing].mean())
+            cells = _cells_batch(iid, x, value, missing)
+            if missing.all():
+                cells = cells.set_column(3, "value", pa.nulls(x.size, pa.float64()))
+            yield cells
+
+
+def repair_holes(frames: DataFrame, hole: float = 0.0, rank: int = 10, iterations: int = 50) -> DataFrame:
+    """Refill the cells of each gray image that have the level ``hole``, which marks a missing value.
+
+    A hole begins as the mean of its image's other cells and is then taken from the rank-``rank``
+    approximation ``iterations`` times.  Returns ``image_id, r, c, value, was_missing``; an image
+    of holes alone has NULL values.
+    """
+    src = _with_pixels(frames).select("image_id", "height", "width", "n_channels", "data")
+    return src.mapInArrow(lambda it: _repair(it, hole, rank, iterations), CELL_SCHEMA).drop("gray")
+
+
+def read_images(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Image files of a folder as ``(images, unreadable)``.
+
+    ``images`` has ``origin, height, width, n_channels, mode, data`` with the decoded bytes row by row, then
+    column, then channel, colours in blue, green, red order.  ``unreadable`` has the ``origin`` of files that hold no image
+    or a broken one.  Spark's file sources leave out files of no bytes, so these are in neither.
+    """
+    origin = F.col("_metadata.file_path").alias("origin")
+    found = spark.read.format("image").option("ignoreCorruptFiles", True).load(path).select("image.*", origin.alias("_file"))
+    images = found.where("height > 0").drop("origin").withColumnsRenamed({"nChannels": "n_channels", "_file": "origin"})
+    # Only the names are read here, not the files.
+    names = spark.read.format("binaryFile").load(path).select(origin)
+    return images.select("origin", "height", "width", "n_channels", "mode", "data"), names.join(images.select("origin"), "origin", "left_anti")

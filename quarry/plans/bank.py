@@ -81,8 +81,12 @@ def clean_text_columns(df: DataFrame) -> DataFrame:
 
 def balance_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximum, minimum and truncated average balance per age (rows with NULL age or balance out)."""
-    df = contacts(spark, tables_dir, ["age", "balance"], not_null=["age", "balance"])
-    stats = group_extremes(df, "age", "balance")
+    return balance_stats_of(contacts(spark, tables_dir, ["age", "balance"], not_null=["age", "balance"]))
+
+
+def balance_stats_of(rows: DataFrame) -> DataFrame:
+    """The balance statistics per age of contacts that are given once each."""
+    stats = group_extremes(rows.where("age is not null and balance is not null"), "age", "balance")
     return stats.select(
         "age",
         F.col("max_balance").cast("int").alias("max_balance"),

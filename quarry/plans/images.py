@@ -12,6 +12,7 @@ from quarry.operators.images import (
     impute_images,
     low_rank_images,
     mask_cells,
+    repair_holes,
     unpack_pixels,
 )
 from quarry.operators.relational import split_valid
@@ -79,6 +80,25 @@ def image_svd_impute(
     return spark.read.parquet(f"{base}/imputed")
 
 
+def image_impute_error(
+    spark: SparkSession, tables_dir: str, seed: int = MASK_SEED, out_dir: str | None = None
+) -> DataFrame:
+    """Root mean squared error of the imputed cells against the hold-out set that the job wrote, per image."""
+    base = out_dir or job_dir(spark, "image_impute_error", tables_dir)
+    imputed = image_svd_impute(spark, tables_dir, seed, base).where("was_missing")
+    held_out = spark.read.parquet(f"{base}/holdout")
+    error = F.col("value") - F.col("gray")
+    return imputed.join(held_out, ["image_id", "r", "c"]).groupBy("image_id").agg(
+        F.count("*").alias("n_masked"), F.sqrt(F.avg(error * error)).alias("rmse")
+    )
+
+
+def repair_images(damaged: DataFrame, out_dir: str) -> DataFrame:
+    """Refill the black holes of damaged images, write the repaired ones to ``out_dir`` and return them."""
+    repair_holes(damaged, 0.0, RANK, ITERATIONS).write.mode("overwrite").parquet(out_dir)
+    return damaged.sparkSession.read.parquet(out_dir)
+
+
 _PIXELS_SQL = """
 v as (select * from photo_frames
       where n_channels in (1, 3) and octet_length(data) = height * width * n_channels),

@@ -24,6 +24,28 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFra
     return spark.read.csv(path, sep=sep, header=True, inferSchema=True)
 
 
+def read_records(spark: SparkSession, path: str, schema: T.StructType, staged: str, sep: str = ";") -> tuple[DataFrame, DataFrame]:
+    """Records of delimited files with a header line, as ``(rows, malformed)``.
+
+    Fields are taken by position.  Text may stand in double quotes and then hold separators, line breaks and
+    doubled quotes; a quoted empty field is empty text, an unquoted one is NULL.  A record with
+    too few or too many fields, or a number that can't be read, is malformed: it comes with its text as ``record``
+    and a ``reason``.  A record may span lines, so a file is read by one task: give large data as several files.
+
+    The files are parsed once, and the result is kept in the folder ``staged``.
+    """
+    given = T.StructType([*schema.fields, T.StructField("_record", T.StringType())])
+    # No field of a text file holds the character NUL, so only an unquoted empty field becomes NULL.
+    options = {"sep": sep, "header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": "\0", "emptyValue": ""}
+    parsed = spark.read.schema(given).csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord="_record", **options)
+    parsed.write.mode("overwrite").parquet(staged)
+    parsed = spark.read.schema(given).parquet(staged)
+    bad = F.col("_record").isNotNull()
+    last = F.col(schema.names[-1])
+    reason = F.when(last.isNull(), "field missing or unreadable").otherwise("field unreadable or too many")
+    return parsed.where(~bad).drop("_record"), parsed.where(bad).select(*schema.names, F.col("_record").alias("record"), reason.alias("reason"))
+
+
 def split_numbers(line: F.Column) -> F.Column:
     """Trim a line (carriage returns included) and split it on runs of white space."""
     trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
