@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import quadratic_form_const
+from quarry.operators.blocks import Block
 from quarry.operators.moments import class_counts, narrow_moments
 
 LOG_2PI = math.log(2.0 * math.pi)
@@ -128,3 +129,67 @@ def diagonal_log_density(features: str, mean, var) -> Column:
 def two_class_posterior(logp_neg: Column, logp_pos: Column) -> Column:
     """``exp(l1) / (exp(l0) + exp(l1))`` evaluated as a logistic of the difference (no underflow)."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(logp_neg - logp_pos))
+
+
+# ------------------------------------------------------------------- all models at once, for cross-validation
+
+MODELS = ["bernoulli_bayes_map", "bernoulli_bayes_ml", "gaussian_bayes_map", "gaussian_bayes_ml", "gaussian_bayes_diag"]
+
+
+def class_sums(block: Block, folds: int) -> np.ndarray:
+    """Per fold and class 0 or 1: sums of products of ``(1, x)``, and below them how often each feature is 1."""
+    x, label, fold = block["x"], block["label"][:, 0], block["fold"][:, 0]
+    out = np.zeros((folds, 2, x.shape[1] + 2, x.shape[1] + 1))
+    for f in range(folds):
+        for c in (0, 1):
+            some = x[(fold == f) & (label == c)]
+            wide = np.concatenate([np.ones((len(some), 1)), some], axis=1)
+            out[f, c, :-1] = wide.T @ wide
+            out[f, c, -1, 1:] = (some == 1).sum(axis=0)
+    return out
+
+
+def models_of(sums: np.ndarray) -> list[tuple]:
+    """``(prior, share of ones, mean, precision, log det, variance)`` per class, None for a class without rows.
+
+    Fails on a singular covariance or a zero variance, as the single models do.
+    """
+    total = sums[:, 0, 0].sum()
+    out = []
+    for c, s in enumerate(sums):
+        n = s[0, 0]
+        if not n:
+            out.append(None)
+            continue
+        mean = s[0, 1:] / n
+        cov = s[1:-1, 1:] / n - np.outer(mean, mean)
+        if (np.diag(cov) <= 0).any():
+            raise ValueError(f"class {c} has a zero variance")
+        out.append((n / total, s[-1, 1:] / n, mean, *_checked_inverse(cov, c), np.diag(cov)))
+    return out
+
+
+def _scores(x: np.ndarray, model: tuple | None) -> np.ndarray:
+    """Scores of one class under each of ``MODELS``."""
+    if model is None:
+        return np.full((len(MODELS), len(x)), -np.inf)
+    prior, ones, mean, precision, logdet, var = model
+    likelihood = sum((np.where(x[:, j] == 1, _ln(t), _ln(1 - t)) for j, t in enumerate(ones)), np.zeros(len(x)))
+    apart = x - mean
+    full = -(len(mean) * LOG_2PI + logdet + ((apart @ precision) * apart).sum(axis=1)) / 2
+    diagonal = -(np.log(2 * np.pi * var) + apart**2 / var).sum(axis=1) / 2
+    log_prior = math.log(prior)
+    return np.stack([log_prior + likelihood, likelihood, log_prior + full, full, log_prior + diagonal])
+
+
+def outcomes(block: Block, models: list[list]) -> np.ndarray:
+    """``tp, fp, tn, fn`` of each of ``MODELS`` for class 1, each row labelled by its fold's models."""
+    out = np.zeros((len(MODELS), 4))
+    for f, (zero, one) in enumerate(models):
+        some = block["fold"][:, 0] == f
+        low, high = _scores(block["x"][some], zero), _scores(block["x"][some], one)
+        # Equal scores are class 0 for the Bernoulli models and class 1 for the Gaussian ones.
+        told = np.concatenate([high[:2] > low[:2], high[2:] >= low[2:]])
+        label = block["label"][some, 0] == 1
+        out += np.stack([(told & label).sum(axis=1), (told & ~label).sum(axis=1), (~told & ~label).sum(axis=1), (~told & label).sum(axis=1)], axis=1)
+    return out

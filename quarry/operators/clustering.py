@@ -3,7 +3,7 @@ rule, nearest-centre assignment, and the library k-means.
 
 Centres are few (k x d numbers): they travel to the tasks as literals inside the
 assignment expression, so assigning points is a projection with no join and no
-shuffle; each iteration then runs one grouped average over the cached points.
+shuffle.  Each Lloyd iteration is one pass over packed points that adds up k counts and k x d sums.
 """
 
 from __future__ import annotations
@@ -11,14 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.vectors import sq_dist_const
+from quarry.operators.blocks import Block, Blocks, packed
 
 
 def sample_seeds(df: DataFrame, key: str | Sequence[str], k: int, seed: int) -> DataFrame:
@@ -41,51 +40,26 @@ def nearest_centre(vector: str, centres: Sequence[Sequence[float]]) -> Column:
     return F.struct(best["cluster"].alias("cluster"), best["sq_dist"].alias("sq_dist"))
 
 
-def _partial_sums(batches, vector: str, centres: np.ndarray):
-    """Per partition: count and coordinate sums of the points nearest to each centre."""
-    k, d = centres.shape
-    counts = np.zeros(k)
-    sums = np.zeros((k, d))
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        x = np.asarray(batch.column(vector).flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
-        x = x.reshape(-1, d)
-        dist = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        nearest = dist.argmin(axis=1)  # the first minimum: ties go to the lower cluster
-        counts += np.bincount(nearest, minlength=k)
-        for j in range(d):
-            sums[:, j] += np.bincount(nearest, weights=x[:, j], minlength=k)
-    yield pa.RecordBatch.from_pydict(
-        {"cluster": pa.array(np.arange(k, dtype=np.int32)), "n": pa.array(counts),
-         "sums": pa.array([row.tolist() for row in sums], type=pa.list_(pa.float64()))}
-    )
-
-
-def lloyd_step(points: DataFrame, vector: str, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One assignment and update: new centres (an empty cluster keeps its centre) and counts.
-
-    Each partition returns k counts and k x d sums, which Spark adds up by cluster, so k rows
-    reach the driver however many partitions there are.
-    """
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number and squared distance of each row's nearest centre; ties go to the lower number."""
+    apart = np.stack([((x - c) ** 2).sum(axis=1) for c in centres])
+    return apart.argmin(axis=0), apart.min(axis=0)
+
+
+def lloyd_step(points: Blocks, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One assignment and update: new centres (an empty cluster keeps its centre) and counts."""
     k, d = centres.shape
-    schema = T.StructType(
-        [T.StructField("cluster", T.IntegerType()), T.StructField("n", T.DoubleType()),
-         T.StructField("sums", T.ArrayType(T.DoubleType()))]
-    )
-    c = np.asarray(centres, dtype=np.float64)
-    partial = points.select(vector).mapInArrow(lambda it: _partial_sums(it, vector, c), schema)
-    added = F.array(*[F.sum(F.get("sums", F.lit(i))) for i in range(d)])
-    parts = partial.groupBy("cluster").agg(F.sum("n").alias("n"), added.alias("sums")).collect()
-    counts = np.zeros(k)
-    sums = np.zeros((k, d))
-    for r in parts:
-        counts[r["cluster"]] += r["n"]
-        sums[r["cluster"]] += np.array(r["sums"])
-    new = c.copy()
-    filled = counts > 0
-    new[filled] = sums[filled] / counts[filled][:, None]
-    return new, counts.astype(np.int64)
+
+    def sums(block: Block) -> np.ndarray:
+        nearest, _ = _nearest(block["x"], centres)
+        columns = [None, *block["x"].T]
+        return np.stack([np.bincount(nearest, weights=c, minlength=k) for c in columns], axis=1)
+
+    found = np.broadcast_to(points.total(sums), (k, d + 1))
+    filled = found[:, 0] > 0
+    new = centres.copy()
+    new[filled] = found[filled, 1:] / found[filled, :1]
+    return new, found[:, 0].astype(np.int64)
 
 
 def kmeans_lloyd(
@@ -94,25 +68,24 @@ def kmeans_lloyd(
     """Lloyd iterations from ``init`` until the summed squared centre move is at most ``tol``
     (or ``max_iter`` iterations).  Returns ``(iteration, centres, counts, move)`` per iteration,
     iteration 0 being the start."""
-    cached = points.select(vector)
-    parallelism = points.sparkSession.sparkContext.defaultParallelism
-    if cached.rdd.getNumPartitions() < parallelism:
-        # every iteration scans these rows: spread them over all cores once
-        cached = cached.repartition(parallelism)
-    cached = cached.persist()
-    try:
-        centres = np.asarray(init, dtype=np.float64)
-        history = [(0, centres, None, None)]
+    centres = np.asarray(init, dtype=np.float64)
+    history = [(0, centres, None, None)]
+    with packed(points, x=F.col(vector)) as blocks:
         for it in range(1, max_iter + 1):
-            new, counts = lloyd_step(cached, vector, centres)
+            new, counts = lloyd_step(blocks, centres)
             move = float(np.sum((new - centres) ** 2))
             history.append((it, new, counts, move))
             centres = new
             if move <= tol:
                 break
-        return history
-    finally:
-        cached.unpersist()
+    return history
+
+
+def clustering_costs(points: DataFrame, vector: str, runs: Sequence[np.ndarray]) -> np.ndarray:
+    """For each set of centres, the sum over all points of the squared distance to the nearest; one pass."""
+    with packed(points, x=F.col(vector)) as blocks:
+        found = blocks.total(lambda b: np.array([_nearest(b["x"], centres)[1].sum() for centres in runs]))
+    return np.broadcast_to(found, (len(runs),))
 
 
 def library_kmeans(points: DataFrame, vector: str, k: int, max_iter: int, seed: int) -> np.ndarray:

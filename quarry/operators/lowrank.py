@@ -3,16 +3,24 @@
 Principal components work on covariance matrices (d x d, one group per class).
 Image methods work on one image at a time: an image is a single row of bytes, so
 each task decodes and factors its own images with NumPy and no pixel ever crosses
-a shuffle.
+a shuffle.  A tall table is one matrix with a row per record.  Its best approximation of rank k
+projects each row on the k leading eigenvectors of the d x d sum of squares, so one pass adds
+up that sum and rows are then treated where they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.blocks import Block, packed
+
 
 def fix_sign(v: np.ndarray) -> np.ndarray:
     """Make the entry of largest magnitude positive (the first such entry on a tie)."""
@@ -78,3 +86,65 @@ def svd_impute(x: np.ndarray, missing: np.ndarray, rank: int, iterations: int, f
         est = rank_k_approx(cur, rank)
         cur[missing] = est[missing]
     return cur
+
+
+def leading_axes(squares: np.ndarray, rank: int) -> np.ndarray:
+    """The ``rank`` leading eigenvectors of a d x d sum of squares, as columns."""
+    return np.linalg.eigh(squares)[1][:, ::-1][:, :rank]
+
+
+def _map_vectors(rows: DataFrame, vector: str, change: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``rows`` with ``change`` applied to the matrix of their vectors; NULL entries are NaN in it."""
+
+    def run(batches):
+        for batch in batches:
+            x = batch[vector].flatten().to_numpy(zero_copy_only=False).astype(float).reshape(batch.num_rows, -1)
+            new = np.asarray(change(x) if len(x) else x, float)
+            ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1])
+            place = batch.schema.get_field_index(vector)
+            yield batch.set_column(place, vector, pa.ListArray.from_arrays(ends, pa.array(new.ravel())))
+
+    fields = [T.StructField(f.name, T.ArrayType(T.DoubleType()) if f.name == vector else f.dataType) for f in rows.schema.fields]
+    return rows.mapInArrow(run, T.StructType(fields))
+
+
+def low_rank_rows(rows: DataFrame, vector: str, rank: int) -> DataFrame:
+    """``rows`` with their vectors, all of one length and without NULL, replaced by the best approximation
+    of rank at most ``rank`` of the whole table, without centring."""
+    with packed(rows, x=F.col(vector)) as blocks:
+        squares = blocks.total(lambda b: b["x"].T @ b["x"])
+    axes = leading_axes(squares, rank) if squares.ndim else np.zeros((0, 0))
+    return _map_vectors(rows, vector, lambda x: x @ axes @ axes.T)
+
+
+def _refill(x: np.ndarray, mean: float, steps: list[np.ndarray]) -> np.ndarray:
+    """Rows after the given steps: NaN entries begin as ``mean``, and each step takes them from its projection."""
+    missing = np.isnan(x)
+    now = np.where(missing, mean, x)
+    for axes in steps:
+        now = np.where(missing, now @ axes @ axes.T, x)
+    return now
+
+
+def impute_rows(rows: DataFrame, vector: str, rank: int, iterations: int) -> DataFrame:
+    """``rows`` with the NULL entries of their vectors, all of one length, filled in.
+
+    They begin as the mean of all entries that are there, and are then overwritten ``iterations`` times
+    from the best approximation of rank at most ``rank`` of the whole current table.  The other
+    entries never change.  If no entry is there, all come out as NaN.
+
+    A row's current values follow from the ``d x rank`` axes of the steps so far.  So every pass works them out
+    again from the rows as given, and no intermediate table is stored that a lost executor could take along.
+    """
+    with packed(rows, x=F.col(vector)) as blocks:
+        found = blocks.total(lambda b: np.array([np.nansum(b["x"]), np.isfinite(b["x"]).sum()]))
+        mean = float(found[0] / found[1]) if found.ndim and found[1] else np.nan
+        steps: list[np.ndarray] = []
+
+        def squares(block: Block) -> np.ndarray:
+            now = _refill(block["x"], mean, steps)
+            return now.T @ now
+
+        while len(steps) < iterations and not np.isnan(mean):
+            steps.append(leading_axes(blocks.total(squares), rank))
+    return _map_vectors(rows, vector, lambda x: _refill(x, mean, steps))

@@ -8,7 +8,7 @@ after Catalyst has pruned the scan to the columns the job needs).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.mapping import equal_width_bin, route
@@ -332,6 +332,53 @@ select client_id, n_contacts, contact_id as last_contact_id, recorded_at as last
 from k where place = 1
 """
 
+
+def call_month() -> Column:
+    """First day of the month of a contact's call, NULL if its day and month form no date.
+
+    The call took place on the latest such date that is not after the day of ``recorded_at``.
+    """
+    month = F.array_position(F.array(*map(F.lit, DICTIONARY["month"])), F.col("month")).cast("int")
+    longest = F.element_at(F.array(*map(F.lit, [31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31])), month)
+    recorded = F.struct(F.month("recorded_at"), F.dayofmonth("recorded_at"))
+    year = F.year("recorded_at") - (F.struct(month, F.col("day")) > recorded).cast("int")
+    # 29 February takes the latest leap year.
+    fourth = year - year % 4
+    leap = F.when((fourth % 100 == 0) & (fourth % 400 != 0), fourth - 4).otherwise(fourth)
+    in_year = F.when((month == 2) & (F.col("day") == 29), leap).otherwise(year)
+    return F.when((month > 0) & F.col("day").between(1, longest), F.make_date(in_year, month, F.lit(1)))
+
+
+def campaign_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid contacts, clients reached, subscriptions and their rate per month in which the calls took place."""
+    valid = contacts(spark, tables_dir).where(first_failure(contact_checks()).isNull())
+    client = F.nullif("client_id", F.lit(UNIDENTIFIED_CLIENT))
+    subscribed = F.count_if(F.col("y") == "yes")
+    # Distinct clients are first reduced per month and client, so no month is gathered in one task.
+    return valid.withColumn("month", call_month()).where("month is not null").groupBy("month").agg(
+        F.count("*").alias("n_contacts"),
+        F.count_distinct(client).alias("n_clients"),
+        subscribed.alias("n_subscribed"),
+        F.try_divide(subscribed, F.count("y")).alias("subscription_rate"),
+    )
+
+
+CAMPAIGN_MONTHS_SQL = f"""
+with v as ({BANK_CONTACTS_CLEAN_SQL}),
+d as (select *, (select max(made) from (
+                   select try_cast((year(recorded_at) - back)::varchar || '-' || month || '-' || day as date) as made
+                   from (select unnest(range(9)) as back),
+                        (select list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct',
+                                               'nov', 'dec'], v.month) as month))
+                 where made <= recorded_at::date) as called
+      from v)
+select date_trunc('month', called)::date as month, count(*) as n_contacts,
+       count(distinct client_id) filter (client_id <> {UNIDENTIFIED_CLIENT}) as n_clients,
+       count(*) filter (y = 'yes') as n_subscribed,
+       count(*) filter (y = 'yes') / nullif(count(y), 0) as subscription_rate
+from d where called is not null group by 1
+"""
+
 # ----------------------------------------------------------------------------- binning and indexing
 
 

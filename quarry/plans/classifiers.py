@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import bayes
+from quarry.operators.blocks import packed
+from quarry.operators.evaluation import balanced_accuracy
 from quarry.operators.relational import first_failure
 from quarry.session import job_dir
 from quarry.sources.tables import read_table
@@ -68,8 +71,8 @@ def bernoulli_bayes_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bayes.bernoulli_fit(_train(spark, tables_dir), "features", "label", N_FEATURES)
 
 
-def _bernoulli_predict(spark, tables_dir, with_prior: bool) -> DataFrame:
-    model = bayes.bernoulli_model(bernoulli_bayes_fit(spark, tables_dir), "label")
+def _bernoulli_scores(fit: DataFrame, with_prior: bool) -> dict[int, Column]:
+    model = bayes.bernoulli_model(fit, "label")
     scores = {}
     for c in CLASSES:
         if c in model:
@@ -77,8 +80,12 @@ def _bernoulli_predict(spark, tables_dir, with_prior: bool) -> DataFrame:
             scores[c] = bayes.bernoulli_score("features", prior if with_prior else None, thetas)
         else:
             scores[c] = F.lit(float("-inf"))
-    test = _test(spark, tables_dir)
-    return test.select(
+    return scores
+
+
+def _bernoulli_predict(spark, tables_dir, with_prior: bool) -> DataFrame:
+    scores = _bernoulli_scores(bernoulli_bayes_fit(spark, tables_dir), with_prior)
+    return _test(spark, tables_dir).select(
         "sample_id",
         *[scores[c].alias(f"score_{c}") for c in CLASSES],
         bayes.argmax_label(scores, prefer="low").cast("int").alias("prediction"),
@@ -118,23 +125,25 @@ def mahalanobis_to_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return test.select("sample_id", F.explode(dist).alias("_d")).select("sample_id", "_d.label", "_d.d2")
 
 
-def _gaussian_predict(spark, tables_dir, with_prior: bool, full: bool) -> DataFrame:
+def _gaussian_scores(fit: DataFrame, with_prior: bool, full: bool) -> dict[int, Column]:
     if full:
-        terms = bayes.gaussian_terms(gaussian_bayes_fit(spark, tables_dir), "label")
+        terms = bayes.gaussian_terms(fit, "label")
         logd = {c: bayes.gaussian_log_density("features", m, p, ld) for c, (_, m, p, ld) in terms.items()}
     else:
-        terms = bayes.diagonal_terms(gaussian_bayes_diag_fit(spark, tables_dir), "label")
+        terms = bayes.diagonal_terms(fit, "label")
         logd = {c: bayes.diagonal_log_density("features", m, v) for c, (_, m, v) in terms.items()}
-    scores = {
-        c: (F.lit(math.log(terms[c][0])) + logd[c]) if with_prior else logd[c] for c in terms
-    }
-    for c in CLASSES:
-        scores.setdefault(c, F.lit(float("-inf")))
+    scores = {c: (F.lit(math.log(terms[c][0])) + logd[c]) if with_prior else logd[c] for c in terms}
+    return {c: scores.get(c, F.lit(float("-inf"))) for c in CLASSES}
+
+
+def _gaussian_predict(spark, tables_dir, with_prior: bool, full: bool) -> DataFrame:
+    fit = gaussian_bayes_fit(spark, tables_dir) if full else gaussian_bayes_diag_fit(spark, tables_dir)
+    scores = _gaussian_scores(fit, with_prior, full)
     return _test(spark, tables_dir).select(
         "sample_id",
         scores[0].alias("_s0"),
         scores[1].alias("_s1"),
-        bayes.argmax_label({c: scores[c] for c in CLASSES}, prefer="high").cast("int").alias("prediction"),
+        bayes.argmax_label(scores, prefer="high").cast("int").alias("prediction"),
     )
 
 
@@ -170,6 +179,22 @@ def gaussian_bayes_diag_predict(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def bayes_cross_validate(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Confusion counts of the five Bayes classifiers over all labelled lines, each labelled by a model
+    that was fitted on the other folds alone.  A line's fold is its number modulo ``folds``.
+
+    One pass adds up the sums of every fold, from which all models follow; another labels all lines.
+    """
+    fold = F.pmod("sample_id", F.lit(folds)).cast("double")
+    with packed(_train(spark, tables_dir), x=F.col("features"), label=F.col("label").cast("double"), fold=fold) as blocks:
+        sums = np.broadcast_to(blocks.total(lambda b: bayes.class_sums(b, folds)), (folds, 2, N_FEATURES + 2, N_FEATURES + 1))
+        models = [bayes.models_of(sums.sum(axis=0) - sums[f]) for f in range(folds)] if sums.any() else []
+        counts = blocks.total(lambda b: bayes.outcomes(b, models))
+    rows = [(m, *map(int, c)) for m, c in zip(bayes.MODELS, counts)] if models else []
+    found = spark.createDataFrame(rows, "model string, tp bigint, fp bigint, tn bigint, fn bigint")
+    return found.withColumn("balanced_accuracy", balanced_accuracy())
+
+
 # ----------------------------------------------------------------------------- DuckDB statements
 
 _PARSED_SQL = """

@@ -10,13 +10,21 @@ from pyspark.sql import types as T
 
 from quarry.functions.vectors import literal_vector
 from quarry.operators.aggregates import frequency_index
-from quarry.operators.clustering import kmeans_lloyd, library_kmeans, nearest_centre, sample_seeds
+from quarry.operators.clustering import (
+    clustering_costs,
+    kmeans_lloyd,
+    library_kmeans,
+    nearest_centre,
+    sample_seeds,
+)
 from quarry.plans.bank import contacts
 
 K = 7
 SEED = 42
 TOL = 120.0
 MAX_ITER = 70
+#: Categories whose number is looked up without a join.
+FREQUENT = 200
 INDEXED = ["job", "marital", "education"]
 LIBRARY_COLUMNS = ["age", "balance", "day", "duration", "campaign", "pdays", "previous"]
 
@@ -27,6 +35,23 @@ def kmeans_seed_sample(spark: SparkSession, tables_dir: str, k: int = K, seed: i
     return sample_seeds(ids, "contact_id", k, seed)
 
 
+def with_index(rows: DataFrame, index: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_idx`` from ``index(category, idx)``, which numbers categories from the most frequent on.
+
+    The most frequent ones, up to ``FREQUENT``, come from a constant map.  Only rows of rare categories are
+    joined, so no task gets all rows of a common value.
+    """
+    name = f"{column}_idx"
+    known = {r["category"]: r["idx"] for r in index.where(F.col("idx") < FREQUENT).collect()}
+    pairs = [F.lit(x) for pair in known.items() for x in pair]
+    found = rows.withColumn(name, F.try_element_at(F.create_map(*pairs), F.col(column)) if pairs else F.lit(None).cast("long"))
+    if len(known) < FREQUENT:
+        return found.where(F.col(name).isNotNull())
+    rare = index.where(F.col("idx") >= FREQUENT).select(F.col("category").alias(column), F.col("idx").alias(name))
+    joined = found.where(F.col(name).isNull()).drop(name).join(rare, column)
+    return found.where(F.col(name).isNotNull()).unionByName(joined)
+
+
 def lloyd_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``contact_id, features = [age, job idx, marital idx, education idx, balance]``.
 
@@ -39,10 +64,7 @@ def lloyd_points(spark: SparkSession, tables_dir: str) -> DataFrame:
         & F.col("job").isNotNull() & F.col("marital").isNotNull() & F.col("education").isNotNull()
     )
     for c in INDEXED:
-        idx = index.where(F.col("column_name") == c).select(
-            F.col("category").alias(c), F.col("idx").alias(f"{c}_idx")
-        )
-        out = out.join(idx, c)
+        out = with_index(out, index.where(F.col("column_name") == c), c)
     return out.select(
         "contact_id",
         F.array(
@@ -52,16 +74,37 @@ def lloyd_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _lloyd_run(points: DataFrame, k: int, seed: int, tol: float, max_iter: int) -> list:
+    distinct = points.select("features").distinct()
+    start = sample_seeds(distinct.withColumn("_h", F.xxhash64(F.col("features"))), "_h", k, seed)
+    init = np.array([r["features"] for r in start.orderBy("_h", "features").collect()], dtype=np.float64)
+    return kmeans_lloyd(points, "features", init, tol, max_iter)
+
+
+def kmeans_lloyd_cost(
+    spark: SparkSession, tables_dir: str, k: int = K, seed: int = SEED, tol: float = TOL, max_iter: int = MAX_ITER
+) -> DataFrame:
+    """Centres and within-cluster sum of squares of each reported Lloyd iteration; a rise is an error."""
+    pts = lloyd_points(spark, tables_dir).persist()
+    try:
+        runs = [centres for _, centres, _, _ in _lloyd_run(pts, k, seed, tol, max_iter)]
+        costs = clustering_costs(pts, "features", runs)
+    finally:
+        pts.unpersist()
+    risen = np.flatnonzero(np.diff(costs) > 1e-9 * costs[:-1])
+    if len(risen):
+        raise ValueError(f"the cost rose in iteration {risen[0] + 1}")
+    rows = [(i, centres.tolist(), float(cost)) for i, (centres, cost) in enumerate(zip(runs, costs))]
+    return spark.createDataFrame(rows, "iteration int, centres array<array<double>>, cost double")
+
+
 def kmeans_lloyd_bank(
     spark: SparkSession, tables_dir: str, k: int = K, seed: int = SEED, tol: float = TOL, max_iter: int = MAX_ITER
 ) -> DataFrame:
     """Seven-cluster Lloyd iterations, one row per (iteration, cluster), until the move is <= tol."""
     pts = lloyd_points(spark, tables_dir).persist()
     try:
-        distinct = pts.select("features").distinct()
-        start = sample_seeds(distinct.withColumn("_h", F.xxhash64(F.col("features"))), "_h", k, seed)
-        init = np.array([r["features"] for r in start.orderBy("_h", "features").collect()], dtype=np.float64)
-        history = kmeans_lloyd(pts, "features", init, tol, max_iter)
+        history = _lloyd_run(pts, k, seed, tol, max_iter)
     finally:
         pts.unpersist()
     rows = []

@@ -7,15 +7,24 @@ labelled training scans; solving and iterating happen on the (257 x 257) result.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.mapping import snap_to_label
+from quarry.functions.vectors import literal_vector
 from quarry.operators.evaluation import balanced_accuracy, confusion_counts, is_finite
-from quarry.operators.linear import linear_score, momentum_descent, normal_equations, ridge_solve
-from quarry.operators.lowrank import class_pca
-from quarry.operators.linear import with_bias
+from quarry.operators.linear import (
+    linear_score,
+    momentum_descent,
+    momentum_descent_wide,
+    normal_equations,
+    ridge_solve,
+    with_bias,
+)
+from quarry.operators.lowrank import class_pca, impute_rows, low_rank_rows
 from quarry.operators.moments import gram_sums, wide_covariance
 from quarry.session import job_dir
 from quarry.sources.tables import read_table
@@ -24,6 +33,7 @@ N_PIXELS = 256
 DIGITS = (3.0, 7.0)
 POSITIVE, NEGATIVE = 3.0, 7.0
 RIDGE_LAMBDA = 0.1
+RANK, REFILLS = 10, 50
 # Penalties of the ridge sweep (a repeated value is fitted once).
 RIDGE_GRID = [0.1, 0.001, 0.035]
 MOMENTUM_LR, MOMENTUM, EPOCHS = 0.0001, 0.8, 100
@@ -127,13 +137,15 @@ def ridge_digit_predictions(spark: SparkSession, tables_dir: str, lam: float = R
     )
 
 
-def _ridge_sweep(spark, tables_dir, lambdas) -> DataFrame:
-    _, xtx, xty = _fit(spark, tables_dir)
+def ridge_evaluate(scans: DataFrame, lambdas: list[float]) -> DataFrame:
+    """Ridge on the training rows of ``scans(dataset, label, pixels)`` for each penalty, evaluated on both splits."""
+    train = scans.where(F.col("dataset") == "train")
+    _, xtx, xty = normal_equations(train, "pixels", F.col("label"), N_PIXELS)
     fits = [(float(lam), ridge_solve(xtx, xty, lam)) for lam in dict.fromkeys(lambdas)]
     scored = F.array(
         *[F.struct(F.lit(lam).alias("lambda"), linear_score("pixels", w).alias("score")) for lam, w in fits]
     )
-    rows = labelled_scans(spark, tables_dir).select("dataset", "label", F.explode(scored).alias("_s"))
+    rows = scans.select("dataset", "label", F.explode(scored).alias("_s"))
     preds = rows.select(
         "dataset", "label", F.col("_s.lambda").alias("lambda"), snap_to_label(F.col("_s.score"), DIGITS).alias("predicted")
     )
@@ -143,13 +155,13 @@ def _ridge_sweep(spark, tables_dir, lambdas) -> DataFrame:
 
 def ridge_digits_evaluate(spark: SparkSession, tables_dir: str, lam: float = RIDGE_LAMBDA) -> DataFrame:
     """Train ridge on training scans, score both splits, report confusion counts and balanced accuracy."""
-    out = _ridge_sweep(spark, tables_dir, [lam])
+    out = ridge_evaluate(labelled_scans(spark, tables_dir), [lam])
     return out.select("dataset", "tp", "fp", "tn", "fn", "balanced_accuracy")
 
 
 def ridge_lambda_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ridge for every penalty of the grid, each evaluated on both splits, from one Gram pass."""
-    return _ridge_sweep(spark, tables_dir, RIDGE_GRID).select(
+    return ridge_evaluate(labelled_scans(spark, tables_dir), RIDGE_GRID).select(
         "lambda", "dataset", "tp", "fp", "tn", "fn", "balanced_accuracy"
     )
 
@@ -203,3 +215,48 @@ def momentum_sweep(spark: SparkSession, tables_dir: str, epochs: int = EPOCHS) -
     return counts.select(
         "lr", "momentum", "dataset", "tp", "fp", "tn", "fn", "n_nonfinite", balanced_accuracy().alias("balanced_accuracy")
     )
+
+
+def pixel_products(x: np.ndarray) -> np.ndarray:
+    """1, the pixels, and the product of each two pixels in one row or column of a 16x16 scan."""
+    p, q = np.triu_indices(N_PIXELS, 1)
+    near = (p % 16 == q % 16) | (p // 16 == q // 16)
+    return np.concatenate([np.ones((len(x), 1)), x, x[:, p[near]] * x[:, q[near]]], axis=1)
+
+
+def momentum_pixel_products(
+    spark: SparkSession, tables_dir: str, lr: float = MOMENTUM_LR, momentum: float = MOMENTUM, epochs: int = EPOCHS
+) -> DataFrame:
+    """Tell 3s from 7s by momentum descent on pixels and their products, 4,097 features; evaluate both splits."""
+    scans = labelled_scans(spark, tables_dir).withColumn("y", _signed(F.col("label"))).where("y is not null")
+    w = momentum_descent_wide(scans.where("dataset = 'train'"), "pixels", F.col("y"), pixel_products, lr, momentum, epochs)
+
+    def score(batches):
+        for batch in batches:
+            for some in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                x = some["pixels"].flatten().to_numpy(zero_copy_only=False).reshape(some.num_rows, -1)
+                predicted = np.where(pixel_products(x) @ w > 0, 1.0, -1.0)
+                yield pa.RecordBatch.from_arrays([some["dataset"], some["y"], pa.array(predicted)], ["dataset", "y", "predicted"])
+
+    scored = scans.select("dataset", "y", "pixels").mapInArrow(score, "dataset string, y double, predicted double")
+    counts = confusion_counts(scored, "predicted", "y", 1.0, -1.0, by=["dataset"])
+    return counts.select(
+        "dataset", literal_vector(w).alias("weights"), "tp", "fp", "tn", "fn", balanced_accuracy().alias("balanced_accuracy")
+    )
+
+
+def scan_low_rank_approx(spark: SparkSession, tables_dir: str, rank: int = RANK) -> DataFrame:
+    """Best rank-10 approximation of the table of all scans, with each scan's squared distance from it."""
+    scans = read_table(spark, tables_dir, "digit_scans").where(F.size("pixels") == N_PIXELS)
+    whole = scans.where(~F.exists("pixels", lambda p: p.isNull())).select("scan_id", "pixels", F.col("pixels").alias("_given"))
+    apart = F.zip_with("pixels", "_given", lambda a, b: (a - b) * (a - b))
+    return low_rank_rows(whole, "pixels", rank).select(
+        "scan_id", "pixels", F.aggregate(apart, F.lit(0.0), lambda s, x: s + x).alias("sq_error")
+    )
+
+
+def restore_pixels(scans: DataFrame, rank: int = RANK, iterations: int = REFILLS) -> DataFrame:
+    """Fill the NULL pixels of ``scans(scan_id, pixels)`` from a rank-10 approximation of all scans together."""
+    whole = scans.where(F.size("pixels") == N_PIXELS)
+    missing = F.size(F.filter("pixels", lambda p: p.isNull())).alias("n_missing")
+    return impute_rows(whole.select("scan_id", "pixels", missing), "pixels", rank, iterations)

@@ -232,3 +232,19 @@ CAMPUS_LIST_SQL = f"""
 with {_VALID_SQL}
 select distinct campus from p where year > 94 or year < 19
 """
+
+
+def retake_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's failed courses that the student never passed; students without one are absent."""
+    passed = F.col("grade") != "F"
+    courses = cohort_grades(spark, tables_dir).groupBy("roll", "campus", "course").agg(F.bool_or(passed).alias("_passed"))
+    still_open = courses.where(~F.col("_passed"))
+    return still_open.groupBy("roll", "campus").agg(F.array_sort(F.collect_list("course")).alias("courses"))
+
+
+RETAKE_LIST_SQL = f"""
+with {_VALID_SQL},
+c as (select roll, campus, course from p where year > 94 or year < 19
+      group by roll, campus, course having bool_and(grade = 'F'))
+select roll, campus, list(course order by course) as courses from c group by roll, campus
+"""

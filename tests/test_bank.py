@@ -18,6 +18,7 @@ CASES = [
     ("job_share_within_age", bank.JOB_SHARE_WITHIN_AGE_SQL),
     ("bank_contacts_clean", bank.BANK_CONTACTS_CLEAN_SQL),
     ("client_profiles", bank.CLIENT_PROFILES_SQL),
+    ("campaign_months", bank.CAMPAIGN_MONTHS_SQL),
     ("balance_equal_width_bins", bank.BALANCE_EQUAL_WIDTH_BINS_SQL),
     ("category_frequency_index", bank.CATEGORY_FREQUENCY_INDEX_SQL),
 ]

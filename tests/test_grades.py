@@ -17,6 +17,7 @@ CASES = [
     ("students_by_campus", grades.STUDENTS_BY_CAMPUS_SQL),
     ("failures_by_campus_course", grades.FAILURES_BY_CAMPUS_COURSE_SQL),
     ("student_gpa", grades.STUDENT_GPA_SQL),
+    ("retake_list", grades.RETAKE_LIST_SQL),
     ("campus_list", grades.CAMPUS_LIST_SQL),
 ]
 

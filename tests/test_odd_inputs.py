@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.mapping import equal_width_bin
 from quarry.operators.aggregates import frequency_index
+from quarry.operators.blocks import packed
 from quarry.operators.clustering import lloyd_step
 from quarry.plans import bank
 from quarry.plans.classifiers import parse_bayes_lines
@@ -40,7 +41,8 @@ def test_frequency_index(spark):
 def test_lloyd_step_moves_centres_to_means(spark):
     points = np.array([[0.0, 0.0], [0.0, 2.0], [10.0, 10.0], [12.0, 10.0]])
     table = spark.createDataFrame([(p.tolist(),) for p in points], "v array<double>").repartition(3)
-    centres, counts = lloyd_step(table, "v", np.array([[0.0, 0.0], [9.0, 9.0], [99.0, 99.0]]))
+    with packed(table, x=F.col("v")) as blocks:
+        centres, counts = lloyd_step(blocks, np.array([[0.0, 0.0], [9.0, 9.0], [99.0, 99.0]]))
     assert counts.tolist() == [2, 2, 0] and centres.tolist() == [[0, 1], [11, 10], [99, 99]]
 
 
