@@ -38,7 +38,7 @@ PERCENT = 80
 COMMON = 1 << 17
 COMMON_FROM = 30
 RARE_TURNS = 5
-COUNT_TOGETHER = 4_000_000
+COUNT_TOGETHER = 1_000_000
 _U = np.uint64
 _NODE = "node long, doc_id long, text_key long, n_shingles long, set_key string, parity array<long>"
 
@@ -160,7 +160,8 @@ def _sign(width: int, percent: int, ranges: int, common: np.ndarray) -> Callable
                 signs, owner = signs[order], owner[order]
                 cuts = np.searchsorted((signs >> _U(32)) * _U(ranges) >> _U(32), np.arange(ranges + 1, dtype=_U))
                 full = np.flatnonzero(np.diff(cuts))
-                packed = [[x[cuts[r] : cuts[r + 1]].tobytes() for r in full] for x in (signs, owner.astype(np.uint16))]
+                # The upper half of a signature gives its range, so the lower half is enough within it.
+                packed = [[x[cuts[r] : cuts[r + 1]].tobytes() for r in full] for x in (signs.astype(np.uint32), owner.astype(np.uint16))]
                 rest = [pa.nulls(len(full), t) for t in _REST]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(full, pa.int32()), *[pa.array(p, pa.binary()) for p in packed], pa.array(np.full(len(full), base)), *rest], _PACKED
@@ -183,8 +184,8 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = batch.filter(packed.is_null())
         yield pa.RecordBatch.from_arrays([pa.nulls(len(docs), pa.int64()), *docs.columns[3:]], names)
         some = batch.filter(packed.is_valid())
-        for s, o, base in zip(some.column("signs"), some.column("owners"), some.column("node").to_pylist()):
-            signs.append(np.frombuffer(s.as_buffer(), _U))
+        for r, s, o, base in zip(some.column("range").to_pylist(), some.column("signs"), some.column("owners"), some.column("node").to_pylist()):
+            signs.append(np.frombuffer(s.as_buffer(), np.uint32).astype(_U) | _U(r << 32))
             nodes.append(np.frombuffer(o.as_buffer(), np.uint16).astype(np.int64) + base)
     sign, node = np.concatenate(signs), np.concatenate(nodes)
     order = np.argsort(sign, kind="stable")
