@@ -69,6 +69,7 @@ def labelled_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def digit_label_join(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attach labels to scans; unmatched scans, orphan labels and bad pixel arrays are quarantined.
 
+    The join runs once: its rows are written with their reason, and all else is read from there.
     The quarantine folder holds the rejected rows with their reason, and a second
     folder the number of rejects per reason.
     """
@@ -76,6 +77,8 @@ def digit_label_join(spark: SparkSession, tables_dir: str, out_dir: str | None =
     joined = join_labels(
         read_table(spark, tables_dir, "digit_scans"), read_table(spark, tables_dir, "digit_labels")
     )
+    joined.write.mode("overwrite").parquet(f"{base}/joined")
+    joined = spark.read.schema(joined.schema).parquet(f"{base}/joined")
     bad = joined.where(F.col("reason").isNotNull())
     bad.write.mode("overwrite").parquet(f"{base}/quarantine")
     bad.groupBy("reason").count().write.mode("overwrite").parquet(f"{base}/quarantine_counts")
