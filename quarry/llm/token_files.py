@@ -75,11 +75,17 @@ def token_at(segment: dict[str, list[bytes]], i: int) -> int:
 class Encoder:
     """Token ids of texts, with a memory of the words met before.
 
-    A byte-level tokenizer starts a new piece at a space between two words, so a text without
-    double white space can be encoded word by word.  Other texts are encoded whole.
+    A byte-level tokenizer starts a new piece at a space between two words and on both sides of a
+    line break between them, so a text without double white space can be encoded word by word.
+    Where white space is doubled it is cut at spaces only, or encoded whole if a space comes second.
+    The memory has two halves: when the newer one is full, it takes the place of the older one, and
+    words met again move over.  So words in use are not forgotten.
     """
 
-    _RUN = re.compile(r"\s ")
+    _RUN = re.compile(r"\s(\s)")
+    _BEFORE_SPACE = re.compile(r"\s ")
+    #: A word of Latin letters and a mark after it, which the tokenizer always parts.
+    _MARKED = re.compile(r" [A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+[.,;:!?]")
     MEMORY = 1 << 18
     JOINED = 128
 
@@ -88,6 +94,7 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         # A token of a byte-level vocabulary is written with one character for each byte.
         self._sizes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(self._tokenizer.get_vocab_size())])
 
@@ -110,17 +117,36 @@ class Encoder:
             else:
                 yield from self._ids(group)
 
+    def _words(self, text: str) -> list[str] | None:
+        """Pieces of a text that can be encoded apart; none if it has to be encoded whole."""
+        if "\0" in text:
+            return None
+        if not self._RUN.search(text):
+            text = text.replace("\n", "\0\n\0")
+        elif self._BEFORE_SPACE.search(text):
+            return None
+        return text.replace(" ", "\0 ").split("\0")
+
+    def _learn(self, words: set[str]) -> None:
+        """Put words into the newer half of the memory."""
+        back = words & self._older.keys()
+        self._known.update((w, self._older[w]) for w in back)
+        words = words - back
+        joined = [w for w in words if w[:1] == " " and not w[-1].isspace()]
+        alone = list(words.difference(joined))
+        self._known.update(zip(joined, self._joined_ids(joined)))
+        self._known.update(zip(alone, self._ids(alone)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [None if self._RUN.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else None for t in texts]
-        new = {w for words in split if words for w in words} - self._known.keys()
+        split = [self._words(t) for t in texts]
+        met = set().union(*filter(None, split))
+        new = met - self._known.keys()
         if len(self._known) + len(new) > self.MEMORY:
-            self._known.clear()
-            new = {w for words in split if words for w in words}
-        joined = [w for w in new if w[:1] == " " and not w[-1].isspace()]
-        alone = list(new.difference(joined))
-        self._known.update(zip(joined, self._joined_ids(joined)))
-        self._known.update(zip(alone, self._ids(alone)))
+            self._older, self._known, new = self._known, {}, met
+        marked = {w for w in new if self._MARKED.fullmatch(w)}
+        self._learn((new - marked | {w[:-1] for w in marked} | {w[-1] for w in marked}) - self._known.keys())
+        self._known.update((w, self._known[w[:-1]] + self._known[w[-1]]) for w in marked)
         whole = self._ids([t for t, words in zip(texts, split) if words is None])
         return [b"".join(map(self._known.__getitem__, words)) if words else next(whole) for words in split]
 
@@ -213,17 +239,23 @@ def read_documents(spark: SparkSession, files: str) -> DataFrame:
 
 
 def read_tokens(spark: SparkSession, files: str, positions: DataFrame) -> DataFrame:
-    """``position, token_id`` for each ``position`` of the corpus, without decoding segments.
+    """``position, token_id`` for each distinct ``position`` of the corpus, without decoding segments.
 
     Positions outside the corpus are left out.
     """
     segments = read_segments(spark, files)
     lookup = F.udf(
-        lambda chunks, marks, ranks, at: [token_at({"chunks": chunks, "marks": marks, "ranks": ranks}, i) for i in at], "array<long>"
+        lambda chunks, marks, ranks, at: [token_at({"chunks": chunks, "marks": marks, "ranks": ranks}, i) for i in at],
+        "array<long>",
+        useArrow=True,
     )
-    bounds = F.broadcast(segments.select("part", "seq", "start", "n_tokens"))
-    inside = (F.col("position") >= F.col("start")) & (F.col("position") < F.col("start") + F.col("n_tokens"))
-    wanted = positions.join(bounds, inside).groupBy("part", "seq").agg(F.collect_list("position").alias("_at"))
+    # Positions meet only the segments that reach into their stretch of the corpus.
+    stretch = lambda at: F.floor(at / SEGMENT_TOKENS)
+    last = F.col("start") + F.col("n_tokens") - 1
+    bounds = segments.select("part", "seq", "start", "n_tokens", F.explode(F.sequence(stretch(F.col("start")), stretch(last))).alias("_stretch"))
+    asked = positions.select("position", stretch(F.col("position")).alias("_stretch")).distinct()
+    inside = F.col("position").between(F.col("start"), last)
+    wanted = asked.join(bounds, "_stretch").filter(inside).groupBy("part", "seq").agg(F.collect_list("position").alias("_at"))
     found = segments.join(wanted, ["part", "seq"])
     ids = lookup("chunks", "marks", "ranks", F.transform("_at", lambda p: p - F.col("start")))
     return found.select(F.explode(F.arrays_zip(F.col("_at").alias("position"), ids.alias("token_id"))).alias("x")).select("x.*")

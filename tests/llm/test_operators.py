@@ -172,6 +172,20 @@ def test_packed_ids_round_trip():
     assert [token_files.token_at(segment, i) for i in range(3000)] == ids.tolist()
 
 
+def test_words_encoded_apart_give_the_ids_of_whole_texts():
+    pytest.importorskip("tokenizers")
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.MEMORY = 300  # both halves of the memory change places many times
+    parts = [" ", "\n", "  ", "\n\n", " \n", "\n ", "\t", "\0", "a", "The", "é", "中", ".", ",", "!?", "'s", "12", "fin.", " -", "\x1c", "\u2009"]
+    rng = np.random.default_rng(0)
+    texts = ["".join(rng.choice(parts, n)) for n in rng.integers(0, 25, 4000)]
+    for i in range(0, len(texts), 100):
+        whole = encoder._tokenizer.encode_batch(texts[i : i + 100], add_special_tokens=False)
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts[i : i + 100])] == [w.ids for w in whole]
+
+
 def test_token_files(spark, docs, rows, empty, scratch_dir):
     tokenizers = pytest.importorskip("tokenizers")
     if "TOKENIZER_DIR" not in os.environ:
