@@ -41,6 +41,18 @@ def text_chunks(column: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[in
         start = end
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end."""
+    # The polynomial hash is the difference of two running sums, shifted back to power 0.
+    power = np.full(len(data) + 1, _BASE, np.uint64)
+    power[0] = 1
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * np.cumprod(power)[:-1], out=sums[1:])
+    power[1:] = pow(_BASE, -1, _M + 1)
+    back = np.cumprod(power)
+    return mix((sums[ends] - sums[starts]) * back[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every white-space separated word with A-Z lower-cased, and where each text's words begin."""
     if not len(data):
@@ -50,14 +62,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     cut[offsets] = True
     starts = np.flatnonzero(word & (cut[:-1] | np.concatenate([[True], ~word[:-1]])))
     ends = np.flatnonzero(word & (cut[1:] | np.concatenate([~word[1:], [True]]))) + 1
-    # A word's polynomial hash is the difference of two running sums, shifted back to power 0.
-    power = np.full(len(data) + 1, _BASE, np.uint64)
-    power[0] = 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * np.cumprod(power)[:-1], out=sums[1:])
-    power[1:] = pow(_BASE, -1, _M + 1)
-    back = np.cumprod(power)
-    return mix((sums[ends] - sums[starts]) * back[starts]), np.searchsorted(starts, offsets)
+    return span_hashes(_LOWER[data], starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,8 +10,6 @@ the next level is one lookup and a short count: no block is ever decoded to reac
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -21,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.arrays import span_hashes, text_chunks
+
 SEGMENT_TOKENS = 1 << 18
 RANK_BITS = 512
 SEGMENT_SCHEMA = (
@@ -72,83 +72,124 @@ def token_at(segment: dict[str, list[bytes]], i: int) -> int:
     return value
 
 
+#: Bytes after which a byte-level tokenizer surely starts a new piece at a space or line break: the
+#: first bytes of characters that are not white space.  "<" may begin a special token, which ends the
+#: text before it.
+_SOLID = np.zeros(256, bool)
+_SOLID[33:127] = _SOLID[0xC3:0xF8] = True
+_SOLID[0xE1:0xE4] = _SOLID[ord("<")] = False
+_ASCII_LETTER = np.zeros(256, bool)
+_ASCII_LETTER[65:91] = _ASCII_LETTER[97:123] = True
+_MARK = np.zeros(256, bool)
+_MARK[list(b".,;:!?")] = True
+
+
+def pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts can be cut so that a byte-level tokenizer gives the parts the ids of the whole.
+
+    Cuts are before a space and around a line break that a visible character follows, and between a
+    Latin letter and a mark that ends a word.
+    """
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    follows = np.append(data[1:], 0)
+    solid = _SOLID[follows] & ~cut[1:]
+    cut[:-1] |= solid & ((data == 32) | (data == 10))
+    cut[1:] |= solid & (data == 10)
+    before, lead = (np.concatenate([np.zeros(i, np.uint8), data[: max(0, len(data) - i)]])[: len(data)] for i in (1, 2))
+    # The two-byte letters that start with C3 are all but the signs of multiplication and division.
+    letter = _ASCII_LETTER[before] | ((lead == 0xC3) & (before != 0x97) & (before != 0xB7))
+    cut[:-1] |= _MARK[data] & letter & cut[1:]
+    return np.flatnonzero(cut)
+
+
 class Encoder:
     """Token ids of texts, with a memory of the words met before.
 
-    A byte-level tokenizer starts a new piece at a space between two words and on both sides of a
-    line break between them, so a text without double white space can be encoded word by word.
-    Where white space is doubled it is cut at spaces only, or encoded whole if a space comes second.
-    The memory has two halves: when the newer one is full, it takes the place of the older one, and
-    words met again move over.  So words in use are not forgotten.
+    The memory is a table with one place for each range of hashes; a new word takes the place of
+    the one before it.  Long words and words of many tokens are encoded each time.
     """
 
-    _RUN = re.compile(r"\s(\s)")
-    _BEFORE_SPACE = re.compile(r"\s ")
-    #: A word of Latin letters and a mark after it, which the tokenizer always parts.
-    _MARKED = re.compile(r" [A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+[.,;:!?]")
-    MEMORY = 1 << 18
+    PLACES = 1 << 20
+    WORD_BYTES = 64
+    WORD_TOKENS = 12
     JOINED = 128
 
-    def __init__(self, tokenizer_file: str) -> None:
+    def __init__(self, tokenizer_file: str, places: int = PLACES) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
         # A token of a byte-level vocabulary is written with one character for each byte.
         self._sizes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(self._tokenizer.get_vocab_size())])
+        self._hash = np.zeros(places, np.uint64)
+        self._count = np.zeros(places, np.int64)
+        self._ids = np.zeros((places, self.WORD_TOKENS), "<u4")
+
+    def _encode(self, words: list[bytes]) -> list[np.ndarray]:
+        texts = [w.decode() for w in words]
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield array("I", e.ids).tobytes()
+    def _encode_joined(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that begin with a space, and how many each has.
 
-    def _joined_ids(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of words that begin with a space: many are encoded as one text, cut where each word's bytes end."""
+        Many are encoded as one text, which is cut where each word's bytes end.
+        """
         groups = [words[i : i + self.JOINED] for i in range(0, len(words), self.JOINED)]
-        encoded = self._tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)
-        for group, e in zip(groups, encoded):
-            ids = np.array(e.ids, "<u4")
-            ends = np.cumsum(self._sizes[ids])
-            wanted = np.cumsum([len(w.encode()) for w in group])
+        found, counts = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+        for group, ids in zip(groups, self._encode([b"".join(g) for g in groups])):
+            ends, wanted = np.cumsum(self._sizes[ids]), np.cumsum(list(map(len, group)))
             last = np.searchsorted(ends, wanted)
-            if last[-1] < len(ends) and (ends[last] == wanted).all():
-                data, stops = ids.tobytes(), (4 * (last + 1)).tolist()
-                yield from (data[a:b] for a, b in zip([0, *stops], stops))
+            if last[-1] == len(ends) - 1 and (ends[last] == wanted).all():
+                found.append(ids)
+                counts.append(np.diff(last, prepend=-1))
             else:
-                yield from self._ids(group)
-
-    def _words(self, text: str) -> list[str] | None:
-        """Pieces of a text that can be encoded apart; none if it has to be encoded whole."""
-        if "\0" in text:
-            return None
-        if not self._RUN.search(text):
-            text = text.replace("\n", "\0\n\0")
-        elif self._BEFORE_SPACE.search(text):
-            return None
-        return text.replace(" ", "\0 ").split("\0")
-
-    def _learn(self, words: set[str]) -> None:
-        """Put words into the newer half of the memory."""
-        back = words & self._older.keys()
-        self._known.update((w, self._older[w]) for w in back)
-        words = words - back
-        joined = [w for w in words if w[:1] == " " and not w[-1].isspace()]
-        alone = list(words.difference(joined))
-        self._known.update(zip(joined, self._joined_ids(joined)))
-        self._known.update(zip(alone, self._ids(alone)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = [self._words(t) for t in texts]
-        met = set().union(*filter(None, split))
-        new = met - self._known.keys()
-        if len(self._known) + len(new) > self.MEMORY:
-            self._older, self._known, new = self._known, {}, met
-        marked = {w for w in new if self._MARKED.fullmatch(w)}
-        self._learn((new - marked | {w[:-1] for w in marked} | {w[-1] for w in marked}) - self._known.keys())
-        self._known.update((w, self._known[w[:-1]] + self._known[w[-1]]) for w in marked)
-        whole = self._ids([t for t, words in zip(texts, split) if words is None])
-        return [b"".join(map(self._known.__getitem__, words)) if words else next(whole) for words in split]
+                each = self._encode(group)
+                found += each
+                counts.append(np.array(list(map(len, each))))
+        return np.concatenate(found), np.concatenate(counts)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in ``data``, which begin at ``offsets``, and where each text's ids begin, with the end last."""
+        if not len(data):
+            return np.zeros(0, "<u4"), np.zeros(len(offsets), np.int64)
+        at = pieces(data, offsets)
+        start, size = at[:-1], np.diff(at)
+        key = span_hashes(data, start, at[1:])
+        place = (key % np.uint64(len(self._hash))).astype(np.int64)
+        short = size <= self.WORD_BYTES
+        known = (self._hash[place] == key) & (self._count[place] > 0) & short
+        # Long words stand for themselves: the hash is safe for short ones only.
+        missing = np.flatnonzero(~known)
+        _, first, which = np.unique(np.where(short, key, start.astype(np.uint64))[missing], return_index=True, return_inverse=True)
+        new = missing[first]
+        spaced = (data[start[new]] == 32) & (size[new] > 1) & _SOLID[data[np.minimum(start[new] + 1, len(data) - 1)]]
+        order = np.argsort(~spaced, kind="stable")
+        whole = data.tobytes()
+        words = [whole[a:b] for a, b in zip(start[new[order]].tolist(), (start + size)[new[order]].tolist())]
+        ids, counts = self._encode_joined(words[: spaced.sum()])
+        alone = self._encode(words[spaced.sum() :])
+        ids, counts = np.concatenate([ids, *alone]), np.concatenate([counts, np.array(list(map(len, alone)), np.int64)])
+        begins = np.cumsum(counts) - counts
+        turn = np.empty(len(new), np.int64)
+        turn[order] = np.arange(len(new))
+
+        # Words come from the table or from the new ids, in the order of the texts.
+        base, n = place * self.WORD_TOKENS, self._count[place]
+        base[missing], n[missing] = begins[turn[which]], counts[turn[which]]
+        ends = np.cumsum(n)
+        source = np.arange(ends[-1]) + np.repeat(base - ends + n, n)
+        from_table = np.repeat(known, n)
+        out = np.empty(ends[-1], "<u4")
+        out[from_table] = self._ids.reshape(-1)[source[from_table]]
+        out[~from_table] = ids[source[~from_table]]
+
+        keep = np.flatnonzero(short[new[order]] & (counts <= self.WORD_TOKENS) & (counts > 0))
+        # Of several words for one place, one is kept whole.
+        taken, one = np.unique(place[new[order[keep]]], return_index=True)
+        keep = keep[one]
+        self._hash[taken], self._count[taken] = key[new[order[keep]]], counts[keep]
+        self._ids[taken] = ids[np.minimum(begins[keep][:, None] + np.arange(self.WORD_TOKENS), len(ids) - 1)]
+        return out, np.concatenate([[0], ends])[np.searchsorted(at, offsets)]
 
 
 @lru_cache(maxsize=1)
@@ -171,10 +212,10 @@ def _segments(tokenizer_file: str, end_id: int, segment_tokens: int) -> Callable
             return pa.RecordBatch.from_pylist([row | pack(ids)], schema=_ARROW)
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                some = batch.slice(start, 256)
-                texts = [t or "" for t in some.column("text").to_pylist()]
-                for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(texts)):
+            for first, last, data, offsets in text_chunks(batch.column("text")):
+                found, at = encoder.encode(data, offsets)
+                texts = (found[a:b].tobytes() for a, b in zip(at[:-1], at[1:]))
+                for doc_id, ids in zip(batch.column("doc_id").slice(first, last - first).to_pylist(), texts):
                     doc_ids.append(doc_id)
                     encoded.append(ids + end)
                     size += len(ids) // 4 + 1

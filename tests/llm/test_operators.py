@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import (
@@ -176,14 +177,16 @@ def test_words_encoded_apart_give_the_ids_of_whole_texts():
     pytest.importorskip("tokenizers")
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
-    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.MEMORY = 300  # both halves of the memory change places many times
-    parts = [" ", "\n", "  ", "\n\n", " \n", "\n ", "\t", "\0", "a", "The", "é", "中", ".", ",", "!?", "'s", "12", "fin.", " -", "\x1c", "\u2009"]
+    # So few places that words often take each other's.
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), places=50)
+    parts = [" ", "\n", "  ", "\n\n", " \n", "\n ", "\t", "\0", "a", "The", "é", "×", "中", ".", ",", "!?", "'s", "12", "fin.", " -", "\x1c", "\u2009", "\xa0", "long" * 20, "<|endoftext|>"]
     rng = np.random.default_rng(0)
     texts = ["".join(rng.choice(parts, n)) for n in rng.integers(0, 25, 4000)]
     for i in range(0, len(texts), 100):
         whole = encoder._tokenizer.encode_batch(texts[i : i + 100], add_special_tokens=False)
-        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts[i : i + 100])] == [w.ids for w in whole]
+        for start, end, data, offsets in arrays.text_chunks(pa.array(texts[i : i + 100])):
+            ids, at = encoder.encode(data, offsets)
+            assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [w.ids for w in whole[start:end]]
 
 
 def test_token_files(spark, docs, rows, empty, scratch_dir):
