@@ -123,7 +123,8 @@ def mix(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, se
         .withColumn("to_word", F.least((F.col("_b") + 1) * block_words, end) - start)
     )
     same = F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b"))
-    return draw_slots(targets, block_words, seed).join(pieces, same).select(
+    # Both sides grow with the corpus: neither is broadcast.
+    return draw_slots(targets, block_words, seed).join(pieces.hint("merge"), same).select(
         "shard", "slot", "copy", "source", "doc_id", "text_key", "copy_no", "from_word", "to_word"
     )
 
@@ -141,7 +142,7 @@ def mix_report(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: flo
     by_source = targets.withColumnRenamed("source", "_s")
     return (
         sizes.join(by_source, F.col("source").eqNullSafe(F.col("_s")))
-        .join(_renamed(taken), _same_document(), "left")
+        .join(_renamed(taken).hint("merge"), _same_document(), "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
     )
 
@@ -167,14 +168,16 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
         .groupBy("doc_id", "text_key", "copy_no", "copy")
         .agg(F.sum(F.col("to_word") - F.col("from_word")).alias("_taken"), F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("_spans"))
     )
+    # The row travels as one column, so no name in it can clash.
     same = Window.partitionBy("doc_id", "text_key").orderBy("source")
-    keyed = docs.select("*", F.xxhash64("text").alias("text_key")).withColumn("copy_no", F.row_number().over(same))
-    text, spans = F.col("text"), F.col("_spans")
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", "source", F.xxhash64("text").alias("text_key"))
+    keyed = keyed.withColumn("copy_no", F.row_number().over(same))
+    text, spans = F.col("_row.text"), F.col("_spans")
     pieces = F.split(text, f"(?<={SPACE})(?!{SPACE})")
     lead = F.when(text.rlike(f"^{SPACE}"), 1).otherwise(0)
     part = F.array_join(
         F.flatten(F.transform(spans, lambda s: F.slice(F.col("_pieces"), (s.from_word + 1 + F.col("_lead")).cast("int"), (s.to_word - s.from_word).cast("int")))), ""
     )
-    joined = keyed.join(_renamed(flags), _same_document()).withColumn("_whole", F.size(words(text)) == F.col("_taken"))
+    joined = keyed.join(_renamed(flags).hint("merge"), _same_document()).withColumn("_whole", F.size(words(text)) == F.col("_taken"))
     cut = joined.withColumn("_pieces", F.when(~F.col("_whole"), pieces)).withColumn("_lead", lead)
-    return cut.select(*[F.when(F.col("_whole"), text).otherwise(part).alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    return cut.select(*[F.when(F.col("_whole"), text).otherwise(part).alias(c) if c == "text" else F.col("_row").getField(c).alias(c) for c in docs.columns])
