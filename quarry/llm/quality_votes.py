@@ -84,7 +84,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Votes:
     usable = labels.filter(F.col("doc_id").isNotNull() & F.col("label").isNotNull()).dropDuplicates(["doc_id"])
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select(F.col("doc_id").alias("_id"), F.col("label").cast("int"))
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", "label")
-    found = labelled.mapInArrow(_features, "counts binary, label int").orderBy(F.xxhash64("counts")).limit(rows).collect()
+    found = labelled.mapInArrow(_features, "counts binary, label int").orderBy(F.xxhash64("counts"), "counts", "label").limit(rows).collect()
     counts = np.array([np.frombuffer(r[0], "<u4") for r in found], np.int64).reshape(-1, FEATURES)
     spread = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
     rows_ = _weighted(counts, spread)
