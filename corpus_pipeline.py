@@ -32,8 +32,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents in the proportions of the mixture: repeated, whole, in part, or left out."""
+    """The documents in the proportions of the mixture: repeated, whole, in part, or left out.
+
+    ``n_chars``, where the documents have it, is counted again.
+    """
     mixed = mixing.mix_documents(docs)
+    if "n_chars" not in docs.columns:
+        return mixed
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.rows import same_row, without_rows
 from quarry.llm.words import PUNCTUATION, lower_ascii, words
 
 BLOCK_BYTES = 64 << 20
@@ -104,29 +105,25 @@ def _probe(docs: DataFrame, windows: DataFrame, n: int) -> DataFrame:
 
 def _hit_rows(docs: DataFrame, items: DataFrame, n: int) -> DataFrame:
     found = find_windows(docs, items, n).filter(F.size("hit_words") > 0)
-    return found.dropDuplicates(["doc_id", "text_key"]).select(
-        F.col("doc_id").alias("_hit_id"), F.col("text_key").alias("_hit_key"), F.col("hit_words").alias("_hit_words")
-    )
-
-
-def _same_row() -> Column:
-    return F.col("doc_id").eqNullSafe(F.col("_hit_id")) & (F.xxhash64("text") == F.col("_hit_key"))
+    return found.dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", "hit_words")
 
 
 def remove_documents(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark window; other rows are unchanged."""
-    return docs.join(_hit_rows(docs, items, n), _same_row(), "left_anti")
+    return without_rows(docs, _hit_rows(docs, items, n))
 
 
 def remove_spans(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     """``docs`` with the hit words cut out of ``text``, each with the separators that follow it."""
     # PUNCTUATION describes lower-cased text, so upper-case letters are taken out of it here.
     gap = PUNCTUATION.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")
-    pieces = F.split("text", f"(?<={gap})(?!{gap})")
-    first = F.when(F.col("text").rlike(f"^{gap}"), 1).otherwise(0)
-    kept = F.filter(pieces, lambda _, i: ~F.array_contains("_hit_words", i - first))
-    cut = F.array_join(kept, "")
-    text = F.when(F.col("_hit_words").isNotNull(), cut).otherwise(F.col("text"))
-    return docs.join(_hit_rows(docs, items, n), _same_row(), "left").select(
-        *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    text, hit = F.col("_docs.text"), F.col("_found.hit_words")
+    pieces = F.split(text, f"(?<={gap})(?!{gap})")
+    first = F.when(text.rlike(f"^{gap}"), 1).otherwise(0)
+    kept = F.filter(pieces, lambda _, i: ~F.array_contains(hit, i - first))
+    cut = F.when(hit.isNotNull(), F.array_join(kept, "")).otherwise(text)
+    return (
+        docs.alias("_docs")
+        .join(_hit_rows(docs, items, n).alias("_found"), same_row(), "left")
+        .select(*[cut.alias(c) if c == "text" else F.col(f"_docs.`{c}`") for c in docs.columns])
     )

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.arrays import mix, shingle_sets, text_chunks
 from quarry.llm.components import connected_components
+from quarry.llm.rows import without_rows
 from quarry.session import shared_dir
 
 WIDTH = 5
@@ -310,6 +311,4 @@ def keep_one(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> Dat
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     kept = classes.groupBy("class_key").agg(F.min(rank).alias("_kept"))
     gone = classes.join(kept, "class_key").filter(rank != F.col("_kept"))
-    gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return docs.join(gone, same, "left_anti")
+    return without_rows(docs, gone)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.rows import without_rows
 from quarry.llm.words import SPACE, words
 
 BUCKETS = 1 << 16
@@ -126,7 +127,4 @@ def score_documents(docs: DataFrame, trusted: DataFrame, min_log_ratio: float =
 
 def keep_good(docs: DataFrame, trusted: DataFrame, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
     """The rows of ``docs`` that pass every rule, unchanged."""
-    rejected = score_documents(docs, trusted, min_log_ratio).filter(~F.col("kept"))
-    rejected = rejected.select(F.col("doc_id").alias("_bad_id"), F.col("text_key").alias("_bad_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("_bad_id")) & (F.xxhash64("text") == F.col("_bad_key"))
-    return docs.join(rejected, same, "left_anti")
+    return without_rows(docs, score_documents(docs, trusted, min_log_ratio).filter(~F.col("kept")))
