@@ -105,6 +105,34 @@ def test_near_duplicates(docs, rows, empty):
     assert kept == [-1, 0, 0, 3, 4, 5, 6, 8, 9, 10, 11]
 
 
+def test_pairs_that_many_groups_share_come_once():
+    """Near copies meet in many groups; each pair still apart is found once, and bridges are fewer than the parts."""
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 62, 16)
+    near = [base ^ (1 << i) for i in range(12)]
+    far = list(rng.integers(0, 1 << 62, (3, 16)))
+    members = [(g, i, i, 150, list(map(int, p))) for g in range(40) for i, p in enumerate([*near, *far])]
+    columns = zip(["bucket", "node", "component", "n_shingles", "parity"], zip(*members))
+    batch = pa.RecordBatch.from_pydict({name: list(values) for name, values in columns})
+    found = {}
+    for bridges in (False, True):
+        found[bridges] = [(r["a"], r["b"]) for b in jaccard_join._apart(80, bridges)([batch]) for r in b.to_pylist()]
+    assert sorted(found[False]) == [(a, b) for a in range(12) for b in range(a + 1, 12)]
+    assert len(found[True]) == 11 and {x for pair in found[True] for x in pair} == set(range(12))
+
+
+def test_near_duplicates_in_a_chain_of_edits(spark):
+    """Texts that differ more from the group's centre than from each other still come together."""
+    # Made-up texts: each step changes one word more; another family shares its first half.
+    words, rows = _text(11, 150).split(), []
+    for i in range(40):
+        rows.append((i, " ".join(words)))
+        words[(i * 37) % 150] = f"new{i}"
+    rows += [(100 + i, " ".join(words[:75] + _text(500 + i, 75).split())) for i in range(10)]
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: 0 if i < 40 else i for i, _ in rows}
+
+
 def test_decontamination(spark, docs, empty):
     text = _text(99, 15)
     items = spark.createDataFrame([(7, text.upper()), (8, "ONE two"), (9, None), (10, "...")], "item_id long, text string")
