@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -304,6 +305,20 @@ def test_language_model_predictions_sum_to_one(spark):
     assert sum(10 ** s for i, s in score.items() if i < 131) < 1
 
 
+def test_language_model_counts_in_little_memory():
+    """A task that counts and seats its words holds few bytes for each of their occurrences."""
+    n, rng = 1 << 20, np.random.default_rng(2)
+    row = {"words": np.arange(1 << 10, dtype=np.uint64), "times": np.full(1 << 10, n >> 10, np.uint32), "flags": np.zeros(256, np.uint8)}
+    row |= {"contexts": rng.integers(0, 1 << 10, n).astype(np.uint16), "docs": rng.integers(0, 2048, n).astype(np.uint16)}
+    batch = pa.RecordBatch.from_pylist([{c: x.tobytes() for c, x in row.items()} | {"block": 0}])
+    tracemalloc.start()
+    found = next(language_model._sum_up([])(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(found["customers"].to_pylist()[: language_model.CONTEXTS]) == n
+    assert peak < 45 * n
+
+
 @pytest.mark.parametrize("open_", [1.0, 500.0, 2000.0])
 def test_seating_many_customers_follows_the_rule(open_):
     """Customers of frequent dishes take as many tables as when each is seated alone."""
