@@ -256,6 +256,27 @@ def test_repeats(docs, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_write_only_what_may_differ(spark, monkeypatch):
+    """Whole copies are told by their hashes; short passages are found wherever they begin."""
+    held, fit = [], repeats.fit_groups
+
+    def spy(stretches, size):
+        held.append(stretches.count())
+        return fit(stretches, size)
+
+    monkeypatch.setattr(repeats, "fit_groups", spy)
+    # Made-up texts: copies, then passages of 49 to 60 bytes between own words, one of them of one letter.
+    copies = [(i, _text(i % 3, 60)) for i in range(9)]
+    long = _text(50, 400)
+    short = [(100, long), *[(101 + i, f"{_text(200 + i, i % 9)}|{long[31 * i : 31 * i + 49 + i % 12]}|{_text(300 + i, 9)}") for i in range(60)]]
+    short += [(200, "own " + "-" * 70 + " words"), (201, "-" * 55), (202, "others " + "-" * 64)]
+    for rows in (copies, short):
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        found = Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(table).collect())
+        assert found == _without_repeats(rows)
+    assert held[0] == 0 < held[1]
+
+
 def test_repeats_after_a_common_passage(spark, monkeypatch):
     """A passage that each document goes on from in its own words does not fill one task."""
     from pyspark.sql import functions as F
