@@ -80,6 +80,22 @@ def test_components(spark):
     assert found == {**{i: 1 for i in range(1, 10)}, 20: 20, 30: 20}
 
 
+def test_components_take_few_stages(spark):
+    """The driver keeps figures of every stage, so a chain of near copies must not take many."""
+    # Made-up links: each node with the next five, one link twice, and a node linked only with itself.
+    links = [(i, j) for i in range(60) for j in range(i + 1, min(60, i + 6))] + [(0, 1), (99, 99)]
+    table = spark.createDataFrame(links, "a long, b long")
+    spark.sparkContext.setJobGroup("components", "components")
+    try:
+        found = sorted(tuple(r) for r in components.connected_components(table).collect())
+        tracker = spark.sparkContext.statusTracker()
+        stages = sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("components"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == [(i, 0) for i in range(60)] + [(99, 99)]
+    assert 0 < stages < 50
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_signatures_meet_for_every_similar_pair(percent):
     rng = np.random.default_rng(percent)
